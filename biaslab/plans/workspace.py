@@ -1,0 +1,101 @@
+"""Written stage tables in the shared work folder.
+
+A stage is written to a fresh temporary folder and renamed into place only when the
+write job has committed, so a reader sees a whole table or none. Stage folders are
+keyed by a signature of the input files, so changed inputs never meet stale stages.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from biaslab.session import work_root
+
+
+class Workspace:
+    """A folder of named parquet tables written atomically."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @classmethod
+    def for_inputs(cls, spark: SparkSession, paths: Sequence[str], label: str = "analysis") -> "Workspace":
+        """The workspace of an analysis over the given input files."""
+        sig = input_signature(spark, paths)
+        return cls(spark, f"{work_root(spark)}/biaslab/{label}-{sig}")
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, label: str = "run") -> "Workspace":
+        """A new, empty workspace of its own."""
+        return cls(spark, f"{work_root(spark)}/biaslab/{label}-{uuid.uuid4().hex[:12]}")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return bool(self._fs.exists(self._Path(self.path(name))))
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Write `df` as table `name` unless a complete one is already there; return it."""
+        if not self.exists(name):
+            tmp = self.path(f"_tmp-{name}-{uuid.uuid4().hex[:12]}")
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(tmp)
+            self._fs.mkdirs(self._Path(self.root))
+            if not self._fs.rename(self._Path(tmp), self._Path(self.path(name))):
+                # Another writer finished first; its table is complete, ours is discarded.
+                self._fs.delete(self._Path(tmp), True)
+        return self.read(name)
+
+    def stage(
+        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The written table `name`, building and writing it first when missing."""
+        if self.exists(name):
+            return self.read(name)
+        return self.write(build(), name, partition_by)
+
+    def names(self) -> list[str]:
+        p = self._Path(self.root)
+        if not self._fs.exists(p):
+            return []
+        out = []
+        for st in self._fs.listStatus(p):
+            n = st.getPath().getName()
+            if not n.startswith("_"):
+                out.append(n)
+        return sorted(out)
+
+
+def input_signature(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short digest of the inputs' paths, sizes and modification times."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    h = hashlib.sha1()
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        st = fs.getFileStatus(path)
+        q = st.getPath().toString()
+        h.update(q.encode())
+        if st.isDirectory():
+            it = fs.listFiles(path, True)
+            while it.hasNext():
+                f = it.next()
+                h.update(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}".encode())
+        else:
+            h.update(f":{st.getLen()}:{st.getModificationTime()}".encode())
+    return h.hexdigest()[:16]
