@@ -54,9 +54,10 @@ def rmse(df: DataFrame, label: str, pred: Column | str) -> DataFrame:
     )
 
 
-def grid() -> Column:
-    """The penalty grid as an exploded column: 0.0, 0.1, ..., 10.0."""
-    return (F.explode(F.sequence(F.lit(0), F.lit(GRID_STEPS))) / F.lit(GRID_DIVISOR)).alias("lambda")
+def with_grid(df: DataFrame) -> DataFrame:
+    """Each row once per grid penalty: lambda = 0.0, 0.1, ..., 10.0."""
+    i = F.explode(F.sequence(F.lit(0), F.lit(GRID_STEPS))).alias("_i")
+    return df.select("*", i).withColumn("lambda", F.col("_i") / F.lit(GRID_DIVISOR)).drop("_i")
 
 
 def sweep(train_stats: DataFrame, test_moments: DataFrame, key: str) -> DataFrame:
@@ -68,7 +69,7 @@ def sweep(train_stats: DataFrame, test_moments: DataFrame, key: str) -> DataFram
     """
     j = train_stats.join(test_moments, key, "inner")
     b = F.col("s") / (F.col("n") + F.col("lambda"))
-    per = j.select(key, "c", "e1", "e2", "n", "s", grid()).select(
+    per = with_grid(j.select(key, "c", "e1", "e2", "n", "s")).select(
         "lambda", "c", (F.col("e2") - F.lit(2.0) * b * F.col("e1") + F.col("c") * b * b).alias("sse")
     )
     res = per.groupBy("lambda").agg(F.sum("sse").alias("sse"), F.sum("c").alias("n_scored"))
