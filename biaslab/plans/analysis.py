@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from biaslab.operators import clean as CL
 from biaslab.operators import effects as E
 from biaslab.operators import splits as S
+from biaslab.operators.model import AdditiveFit
 from biaslab.plans.workspace import Workspace
 from biaslab.session import configure
 from biaslab.sources import tables
@@ -81,6 +82,16 @@ class Analysis:
     def user_effect(self, movie_lambda: float = 0.0, user_lambda: float = 0.0) -> DataFrame:
         return E.user_effect(self.train(), self.mu, self.movie_effect(movie_lambda), user_lambda)
 
+    # the additive model: on train rows scored on test rows (fixed k), and refitted on dev
+    @cached_property
+    def inner_fit(self) -> AdditiveFit:
+        return AdditiveFit(self.train(), self.test(), self.ws, "inner", k_rate=5, k_date=5)
+
+    def final_fit(self, stop_after: str | None = None, ws: Workspace | None = None) -> AdditiveFit:
+        return AdditiveFit(
+            self.dev(), self.holdout(), ws or self.ws, "final", k_rate=None, k_date=None, stop_after=stop_after
+        )
+
 
 _ANALYSES: dict[tuple[int, str], Analysis] = {}
 
