@@ -16,20 +16,22 @@ from pyspark.sql import functions as F
 def running_count(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_col: str,
+    order_col,
     weight_col: str,
     out: str,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add `out`: sum of `weight_col` over rows of the same group with order value <= this row's.
 
-    `df` must have one row per (group, order value). The result is checkpointed so the
-    range partition assignment is fixed for both branches of the computation.
+    `df` must have one row per (group, order value). `order_col` is a column name or a
+    list of sort expressions. The result is checkpointed so the range partition
+    assignment is fixed for both branches of the computation.
     """
     group_cols = list(group_cols)
+    order = list(order_col) if isinstance(order_col, (list, tuple)) else [order_col]
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *group_cols, order_col).withColumn("_slice", F.spark_partition_id())
+    sliced = df.repartitionByRange(n, *group_cols, *order).withColumn("_slice", F.spark_partition_id())
     sliced = sliced.checkpoint(eager=True)
     totals = sliced.groupBy("_slice", *group_cols).agg(F.sum(weight_col).alias("_t"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,7 +40,7 @@ def running_count(
     offsets = totals.select(
         "_slice", *group_cols, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off")
     )
-    inside = Window.partitionBy("_slice", *group_cols).orderBy(order_col).rowsBetween(
+    inside = Window.partitionBy("_slice", *group_cols).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = sliced.join(offsets, ["_slice", *group_cols])
