@@ -3,7 +3,8 @@
 Minimises sum (r - mu - b_movie - b_user)^2 + lm * sum b_movie^2 + lu * sum b_user^2.
 Each half-step solves one block exactly given the other (a grouped aggregate), so the
 objective never increases; iteration stops when no effect moves by more than `tol`.
-Both effect tables are checkpointed every step, so the plan stays one step long.
+Both effect tables are checkpointed every step, so the plan stays one step long (caching
+instead lets the logical plan grow with the iterations, which costs far more).
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ def backfit(
     tol: float = 1e-9,
     max_iter: int = 500,
 ) -> tuple[DataFrame, DataFrame, int]:
-    """Returns (movies: movie_id, b_movie), (users: user_id, b_user), iterations."""
+    """Returns (movies: movie_id, b_movie), (users: user_id, b_user), iterations.
+
+    The user block is solved from the movie block, so the movie effects alone decide
+    convergence: one job per iteration computes both blocks and the largest change.
+    """
     rows = train.select("user_id", "movie_id", (F.col("rating") - F.lit(mu)).alias("r"))
     bm = E.key_effect(rows, "movie_id", F.col("r"), movie_lambda, "b_movie").select("movie_id", "b_movie")
     bm = bm.checkpoint(eager=True)
@@ -35,10 +40,9 @@ def backfit(
         bm_new = E.key_effect(
             rows.join(bu_new, "user_id"), "movie_id", F.col("r") - F.col("b_user"), movie_lambda, "b_movie"
         ).select("movie_id", "b_movie").checkpoint(eager=True)
-        dm = _max_change(bm_new, bm, "movie_id", "b_movie")
-        du = 0.0 if bu is None else _max_change(bu_new, bu, "user_id", "b_user")
+        change = _max_change(bm_new, bm, "movie_id", "b_movie")
         bm, bu = bm_new, bu_new
-        if it > 1 and max(dm, du) <= tol:
+        if change <= tol:
             break
     return bm, bu, it
 

@@ -42,13 +42,17 @@ def one_per_line(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["source_file", "line_no"])
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """source_file, line_no, user_id, movie_id, rating, ts, reason."""
-    d = one_per_line(lines).withColumn("_c", clean_line(F.col("line")))
+def parse_rating_lines(lines: DataFrame, dedupe: bool = True, keep_line: bool = False) -> DataFrame:
+    """source_file, line_no, user_id, movie_id, rating, ts, reason (and line if keep_line).
+
+    dedupe=False parses lines as they come (a stream removes repeats with its own state).
+    """
+    d = (one_per_line(lines) if dedupe else lines).withColumn("_c", clean_line(F.col("line")))
     d = d.withColumn("_f", F.split(F.col("_c"), "::", -1))
     f = [trim_ws(F.get(F.col("_f"), i)) for i in range(4)]
+    raw = [F.col("line")] if keep_line else []
     d = d.select(
-        "source_file", "line_no", "_c", F.size("_f").alias("_nf"),
+        "source_file", "line_no", *raw, "_c", F.size("_f").alias("_nf"),
         _positive_id(f[0]).alias("_u"), _positive_id(f[1]).alias("_m"),
         F.when(f[2].rlike(_RATING_TEXT), f[2].try_cast("double")).alias("_r"),
         F.when(f[3].rlike(_DIGITS), f[3].try_cast("decimal(38,0)")).alias("_t"),
@@ -69,6 +73,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         F.when(ok, F.col("_r")).alias("rating"),
         F.when(ok, F.timestamp_seconds(F.col("_t").cast("long"))).alias("ts"),
         "reason",
+        *raw,
     )
 
 
