@@ -56,7 +56,7 @@ def read_dedupe(spark: SparkSession, out_dir: str) -> DataFrame:
     w = rows.groupBy(F.struct(*key).alias("k")).agg(
         F.max_by(F.struct("ingested_at", "copies"), F.col("batch_id")).alias("v")
     )
-    return w.select(*[F.col(f"k.{c}").alias(c) for c in key], "v.ingested_at", F.col("v.copies").cast("long"))
+    return w.select(*[F.col(f"k.{c}").alias(c) for c in key], "v.ingested_at", F.col("v.copies").cast("long").alias("copies"))
 
 
 def late_rows(src: DataFrame, delay_s: int = LATE_DELAY_S) -> DataFrame:
