@@ -14,8 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from biaslab.operators.loess import loess_fit
 from biaslab.operators.ranking import running_count
 
+__all__ = ["linear_curve", "knn_fit", "knn_curve", "knn_at", "tune_knn_bootstrap", "loess_fit"]
+
 
 def linear_curve(points: DataFrame, x: str = "x", y: str = "y", group_cols: Sequence[str] = ()) -> DataFrame:
     """Least-squares line per group: slope, intercept, n_points.
@@ -160,47 +163,3 @@ def tune_knn_bootstrap(
         return int(min(ks)), per_k
     best = min(rows, key=lambda r: (r["rmse"], r["k"]))
     return int(best["k"]), per_k
-
-
-def loess_fit(points: DataFrame, queries: DataFrame, span: float = 0.5, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Local straight line with tricube weights at each query value.
-
-    points: group..., x, y; queries: group..., qid, x0. With m points per group,
-    q = max(2, floor(span*m)) and h the q-th smallest |x - x0| (the largest if m < q);
-    weights (1 - (d/h)^3)^3 for d < h. The weighted least-squares line is evaluated at x0;
-    the weighted mean when the weighted x do not vary; the mean y at x0 when h = 0.
-    """
-    g = list(group_cols)
-    m = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_m"))
-    pq = queries.join(points, g) if g else queries.join(points, how="inner", on=F.lit(True))
-    pq = pq.join(m, g) if g else pq.join(m, how="inner", on=F.lit(True))
-    pq = pq.withColumn("d", F.abs(F.col("x") - F.col("x0")))
-    per_q = Window.partitionBy(*g, "qid")
-    qn = F.greatest(F.lit(2), F.floor(F.lit(span) * F.col("_m")))
-    pq = pq.withColumn("_r", F.row_number().over(per_q.orderBy("d")))
-    h = F.max(F.when(F.col("_r") == F.least(qn, F.col("_m")), F.col("d"))).over(per_q)
-    pq = pq.withColumn("h", h)
-    u = F.try_divide(F.col("d"), F.col("h"))
-    w = F.when(F.col("d") < F.col("h"), F.pow(1 - F.pow(u, 3), 3)).otherwise(F.lit(0.0))
-    dx = F.col("x") - F.col("x0")
-    s = pq.withColumn("w", w).groupBy(*g, "qid").agg(
-        F.first("h").alias("h"),
-        F.sum("w").alias("s0"),
-        F.sum(F.col("w") * dx).alias("s1"),
-        F.sum(F.col("w") * dx * dx).alias("s2"),
-        F.sum(F.col("w") * F.col("y")).alias("t0"),
-        F.sum(F.col("w") * dx * F.col("y")).alias("t1"),
-        F.avg(F.when(F.col("d") == 0, F.col("y"))).alias("y_at"),
-        F.avg(F.when(F.col("d") <= F.col("h"), F.col("y"))).alias("y_near"),
-    )
-    det = F.col("s0") * F.col("s2") - F.col("s1") * F.col("s1")
-    line = F.try_divide(F.col("s2") * F.col("t0") - F.col("s1") * F.col("t1"), det)
-    mean = F.try_divide(F.col("t0"), F.col("s0"))
-    varies = det > F.lit(1e-12) * F.col("s0") * F.col("s2")
-    fitted = (
-        F.when(F.col("h") == 0, F.col("y_at"))
-        .when(F.col("s0") <= 0, F.col("y_near"))
-        .when(varies, line)
-        .otherwise(mean)
-    )
-    return s.select(*g, "qid", fitted.alias("fitted"))

@@ -239,3 +239,17 @@ def test_recommendations_against_brute_force(spark):
         cand = sorted((m for m, _ in movies if m not in seen.get(u, set())),
                       key=lambda m: (-dict(movies)[m], m))[:10]
         assert [got.get((u, i + 1)) for i in range(len(cand))] == cand
+
+
+def test_loess_groups_against_brute_force(spark):
+    rng = random.Random(21)
+    series = {"a": [(rng.uniform(0, 50), rng.gauss(0, 1)) for _ in range(400)],
+              "b": [(rng.expovariate(0.2), rng.gauss(1, 2)) for _ in range(150)]}
+    pts = spark.createDataFrame([(s, x, y) for s, v in series.items() for x, y in v], "s string, x double, y double")
+    qs = [("a", j, j * 0.5) for j in range(100)] + [("b", j, j * 0.3) for j in range(60)]
+    q = spark.createDataFrame(qs, "s string, qid long, x0 double")
+    got = {(r["s"], r["qid"]): r["fitted"] for r in CV.loess_fit(pts, q, 0.5, ["s"]).collect()}
+    for s, j, x0 in qs:
+        xs = np.array([p[0] for p in series[s]])
+        ys = np.array([p[1] for p in series[s]])
+        assert got[(s, j)] == pytest.approx(_loess_brute(xs, ys, x0), rel=1e-6, abs=1e-7)
