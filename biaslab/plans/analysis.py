@@ -93,12 +93,12 @@ class Analysis:
         )
 
 
-_ANALYSES: dict[tuple[int, str], Analysis] = {}
+_ANALYSES: dict[tuple[str, str], Analysis] = {}
 
 
 def analysis_for(spark: SparkSession, data_dir: str) -> Analysis:
     """The session's analysis of `data_dir`, reusing stages already written."""
-    key = (id(spark), data_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     a = _ANALYSES.get(key)
     if a is None:
         a = Analysis(spark, data_dir)
