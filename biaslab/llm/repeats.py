@@ -8,8 +8,8 @@ unique leave the work. The first exchange holds only one anchor per stretch of t
 name of the quarter-length prefixes inside a window. Equal windows have equal anchors, so a
 window with a unique anchor cannot repeat and is never sent.
 
-Texts are dealt into groups of bounded size. A group sends each name once, so a passage that a
-third of all rows share costs one entry per group, never a list of its copies.
+Each part of the texts sends a name once, so a passage that a third of all rows share costs one
+entry per part, never a list of its copies.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from biaslab.llm.tables import neutral, parts_for
+from biaslab.llm.exchange import bucket_edges, dealt, packed, unpacked
+from biaslab.llm.tables import read
 
-GROUP_BYTES = 8 << 20
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17
 NAMES_SCHEMA = "bucket int, part int, names binary"
 REPLY_SCHEMA = "part int, step int, bucket int, repeated binary"
 _BYTE_NAMES = np.random.default_rng(400).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -53,7 +53,7 @@ def prefix_names(data: np.ndarray, length: int) -> np.ndarray:
     if len(data) < length:
         return np.empty(0, np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
-    up, down = _powers(max(20, len(data).bit_length()))
+    up, down = _powers(max(18, len(data).bit_length()))
     np.cumsum(_BYTE_NAMES[data] * up[: len(data)], out=sums[1:])
     # Undoing the power of its start makes equal windows equal at any place.
     return _mixed((sums[length:] - sums[:-length]) * down[: len(data) - length + 1])
@@ -115,23 +115,22 @@ def _seen(names: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return found, counts > 1
 
 
-def _anchor_names(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_names(windows: list) -> tuple[np.ndarray, np.ndarray]:
     # Neighbouring windows share an anchor, which counts once for each run of them. An anchor
     # that two chunks share counts twice, which only lets more windows through.
-    return _seen([a for _, _, _, a, _ in _windows(texts, length)])
+    return _seen([a for _, _, _, a, _ in windows])
 
 
 def _sent(part: int, names: np.ndarray, bits: int) -> pa.Table:
-    """One row per bucket of leading bits. Byte planes of sorted names compress well."""
-    buckets = (names >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(names), np.int64)
-    edges = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]]) if len(names) else np.empty(0, np.int64)
-    planes = [x.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes() for x in np.split(names, edges[1:])] if len(names) else []
-    return pa.table({"bucket": pa.array(buckets[edges], pa.int32()), "part": pa.array([part] * len(edges), pa.int32()), "names": pa.array(planes, pa.binary())})
+    """One row for each bucket that gets names."""
+    edges = bucket_edges(names, bits)
+    full = np.flatnonzero(np.diff(edges))
+    return pa.table({"bucket": pa.array(full, pa.int32()), "part": pa.array([part] * len(full), pa.int32()), "names": pa.array([packed(names[edges[b] : edges[b + 1]]) for b in full], pa.binary())})
 
 
 def _reply(table: pa.Table, step: int) -> pa.Table:
     """For each group that sent names to this bucket: which of them another group sent as well."""
-    lists = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64) for x in table.column("names").to_pylist()]
+    lists = [unpacked(x) for x in table.column("names").to_pylist()]
     ordered = np.sort(np.concatenate(lists))
     shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     marks = []
@@ -145,8 +144,7 @@ def _reply(table: pa.Table, step: int) -> pa.Table:
 def _repeated(replies: pa.Table, step: int, names: np.ndarray, own: np.ndarray, bits: int) -> np.ndarray:
     """The names that occur more than once, from this group's own counts and the replies."""
     out = own.copy()
-    ends = np.searchsorted(names, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else np.empty(0, np.int64)
-    edges = np.r_[0, ends, len(names)]
+    edges = bucket_edges(names, bits)
     for s, bucket, marks in zip(*(replies.column(c).to_pylist() for c in ("step", "bucket", "repeated"))):
         if s == step:
             a, b = edges[bucket], edges[bucket + 1]
@@ -160,9 +158,9 @@ def _among(sorted_names: np.ndarray, x: np.ndarray) -> np.ndarray:
     return sorted_names[np.minimum(np.searchsorted(sorted_names, x), len(sorted_names) - 1)] == x
 
 
-def _candidates(texts: list[bytes], length: int, anchors: np.ndarray):
+def _candidates(windows: list, anchors: np.ndarray):
     """Windows whose anchor repeats: (text number, starts, names)."""
-    for text, start, runs, anchor, whole in _windows(texts, length):
+    for text, start, runs, anchor, whole in windows:
         keep = np.repeat(_among(anchors, anchor), np.diff(np.r_[runs, len(whole)]))
         if keep.any():
             yield text, start + np.flatnonzero(keep), whole[keep]
@@ -172,38 +170,32 @@ def remove_repeats(docs: DataFrame, length: int = 400, column: str = "text") ->
     """Remove every byte covered by a `length`-byte string that also starts anywhere else.
 
     Texts count as UTF-8 bytes and null as empty; matches never cross rows, copies may overlap
-    and may lie in one text. Returns all columns of `docs` in their order and two more: `kept`,
+    and may lie in one text. Returns the other columns of `docs` and two more: `kept`,
     the remaining bytes, and `removed`, the array of maximal removed (start, stop) byte spans.
     A repeated row repeats its text, so all its copies lose it. Columns of `docs` named `kept`
     or `removed` are left out in favour of the results. Names are 64 bits long: a unique window
     is wrongly removed with a chance of about the number of windows over 2**64.
     """
     docs = docs.drop("kept", "removed")
-    rows, names = neutral(docs)
-    data = F.coalesce(F.col(f"c{names.index(column)}"), F.lit("")).cast("binary")
-    total = docs.select(F.sum(F.octet_length(column))).first()[0]
-    parts = parts_for(total, GROUP_BYTES)
-    bits = min(20, max(6, (parts - 1).bit_length()))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns[:1], data), F.lit(parts)).cast("int"))
-    rows = rows.withColumn("data", data).drop(f"c{names.index(column)}")
+    rows, names, bits = dealt(docs, column)
     out_fields = [f for f in rows.schema if f.name not in ("part", "data")]
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        return _sent(table.column("part")[0].as_py(), _anchor_names(_texts(table), length)[0], bits)
+        return _sent(table.column("part")[0].as_py(), _anchor_names(_windows(_texts(table), length))[0], bits)
 
-    def repeated_anchors(texts: list[bytes], replies: pa.Table) -> np.ndarray:
-        return _repeated(replies, 1, *_anchor_names(texts, length), bits)
+    def candidates(texts: list[bytes], replies: pa.Table) -> list:
+        windows = list(_windows(texts, length))
+        return list(_candidates(windows, _repeated(replies, 1, *_anchor_names(windows), bits)))
 
     def send_windows(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _sent(0, np.empty(0, np.uint64), bits)
-        texts = _texts(table)
-        found = _seen([n for *_, n in _candidates(texts, length, repeated_anchors(texts, replies))])
+        found = _seen([n for *_, n in candidates(_texts(table), replies)])
         return _sent(table.column("part")[0].as_py(), found[0], bits)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         texts = _texts(table)
-        windows = list(_candidates(texts, length, repeated_anchors(texts, replies)))
+        windows = candidates(texts, replies)
         repeated = _repeated(replies, 2, *_seen([n for *_, n in windows]), bits)
         starts: dict[int, list[np.ndarray]] = {}
         for text, at, n in windows:
@@ -227,5 +219,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, column: str = "text") ->
     second = answered(grouped.cogroup(first.groupBy("part")).applyInArrow(send_windows, NAMES_SCHEMA), 2)
     schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in out_fields), "kept binary", "removed array<struct<start: bigint, stop: bigint>>"])
     out = grouped.cogroup(first.unionByName(second).groupBy("part")).applyInArrow(cut, schema)
-    # The text went through as bytes; rebuild its column only for callers who keep it.
     return out.select(*[F.col(f"c{i}").alias(n) for i, n in enumerate(names) if n != column], "kept", "removed")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when each byte inside a repeated 400-byte string is removed."""
+    out = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), 400)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
+    return out.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
