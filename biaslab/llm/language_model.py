@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from biaslab.llm.exchange import bucket_edges, dealt, packed, unpacked
+from biaslab.llm.names import mixed, word_names
 from biaslab.llm.tables import id_remainder, read, saved
 
 END = np.uint64(0x5BD1E995)
@@ -30,32 +30,25 @@ WEIGHTS = np.array([0.0, 0.001, 0.003, 0.01, 0.03, 0.07, 0.15, 0.3, 0.5, 0.7, 0.
 CLASSES = 48
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(31))
-
-
 class Tokens:
     """Words of some texts, each text closed by one end: `names` of distinct words (sorted), `ids`
     into them, and the first position of each text."""
 
     def __init__(self, texts: list[bytes]):
-        split = [t.lower().split() for t in texts]
-        distinct = list(set().union(*split))
-        names = np.frombuffer(b"".join([int(END).to_bytes(8, "big"), *map(xxhash.xxh64_digest, distinct)]), ">u8").astype(np.uint64)
-        self.names, place = np.unique(names, return_inverse=True)
-        numbers = dict(zip(distinct, place[1:].tolist()))
-        self.lengths = np.array([len(words) + 1 for words in split], np.int64)
+        words, counts = word_names(texts)
+        self.lengths = counts + 1
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.ids = np.full(self.lengths.sum(), place[0], np.int64)
-        for first, words in zip(self.starts.tolist(), split):
-            self.ids[first : first + len(words)] = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        names = np.full(self.lengths.sum(), END)
+        inside = np.ones(len(names), bool)
+        inside[self.starts + counts] = False
+        names[inside] = words
+        self.names, self.ids = np.unique(names, return_inverse=True)
         self.before = np.empty_like(self.ids)
         self.before[1:] = self.ids[:-1]
-        self.before[self.starts] = place[0]
+        self.before[self.starts] = np.searchsorted(self.names, END)
 
     def pairs(self) -> np.ndarray:
-        return _mixed(_mixed(self.names[self.before]) * np.uint64(3) + self.names[self.ids])
+        return mixed(mixed(self.names[self.before]) * np.uint64(3) + self.names[self.ids])
 
 
 def _texts(table) -> list[bytes]:
@@ -64,7 +57,7 @@ def _texts(table) -> list[bytes]:
 
 def _positions(pairs: np.ndarray, step: np.ndarray | int, probe: int, bits: np.ndarray | int) -> np.ndarray:
     salt = np.uint64(0x9E3779B97F4A7C15) * np.asarray(np.asarray(step) * PROBES + probe + 1).astype(np.uint64)
-    return ((_mixed(pairs ^ salt) >> np.uint64(32)) * np.asarray(bits).astype(np.uint64)) >> np.uint64(32)
+    return ((mixed(pairs ^ salt) >> np.uint64(32)) * np.asarray(bits).astype(np.uint64)) >> np.uint64(32)
 
 
 def filter_bucket(names: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:

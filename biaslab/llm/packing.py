@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict, deque
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -19,55 +20,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
+from biaslab.llm.names import located_words
 from biaslab.llm.tables import neutral, parts_for, read, saved
 
 RANK_ROWS = 20_000
+#: Byte-level vocabularies write each byte that has no visible character as the next one from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_UNITS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
-class WordIds(dict):
-    """Token ids of words as bytes, by the lower-case word, for a tokenizer that splits at white space.
+class WordIds:
+    """Token ids of words, for a byte-level tokenizer that lower-cases and splits at white space.
 
-    Words are made known in bulk. A word of letters only is one unit for the tokenizer, so many
-    are encoded as one text and split after the tokens that end a word. A single full stop or
-    comma behind such a word is a unit of its own.
+    Distinct words are encoded once and found again by name. A word of letters only is one unit for
+    the tokenizer and goes straight to its merge rules; a single full stop or comma behind one is a
+    unit of its own. All other words take the tokenizer's whole way.
     """
 
-    def __init__(self, tokenizer: str, most: int = 2_000_000):
-        super().__init__()
+    def __init__(self, tokenizer: str, most: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        self.known: dict[int, bytes] = {}
         self.most = most
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.marks = {mark: self._one(mark) for mark in (b".", b",")}
-
-    def _one(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self) > self.most:
-            self.clear()
-        new = words.difference(self)
-        marked = {w for w in new if w[-1:] in self.marks and w[:-1].decode().isalpha()}
-        stems = new.difference(marked) | {w[:-1] for w in marked}.difference(self)
-        plain = [w for w in stems if w.decode().isalpha()]
-        for start in range(0, len(plain), 2000):
-            some = plain[start : start + 2000]
-            ids = np.array(self.tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False).ids, "<u4")
-            stops = np.flatnonzero(self.ends[ids]) + 1
-            if len(stops) == len(some):
-                data, edges = ids.tobytes(), [0, *(4 * stops).tolist()]
-                self.update(zip(some, (data[a:b] for a, b in zip(edges, edges[1:]))))
-            else:
-                self.update((w, self._one(w)) for w in some)
-        self.update((w, self._one(w)) for w in stems if w not in self)
-        self.update((w, self[w[:-1]] + self.marks[w[-1:]]) for w in marked)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [x.lower().split() for x in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        self.marks = {mark: self._one(mark) for mark in ".,"}
+
+    def _one(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if word[-1] in self.marks and len(word) > 1 and word[:-1].isalpha():
+            return self._word(word[:-1]) + self.marks[word[-1]]
+        lower = word.lower()
+        if not lower.isalpha() or "\u03a3" in word or not is_normalized("NFC", word):
+            return self._one(word)
+        units = lower if lower.isascii() else lower.encode().decode("latin-1").translate(BYTE_UNITS)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(units)], "<u4").tobytes()
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        names, spelled, place, counts = located_words(texts)
+        if len(self.known) > self.most:
+            self.known.clear()
+        keys = names.tolist()
+        new = [i for i, k in enumerate(keys) if k not in self.known]
+        self.known.update(zip([keys[i] for i in new], [self._word(spelled[i].decode()) for i in new]))
+        ids = [self.known[k] for k in keys]
+        lengths = np.array([len(x) // 4 for x in ids], np.int64)
+        table, first = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(lengths) - lengths
+        sizes = lengths[place]
+        ends = np.cumsum(sizes)
+        every = table[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[place] - ends + sizes, sizes)]
+        return np.split(every, np.r_[0, ends][np.cumsum(counts)[:-1]])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, column: str = "text") -> DataFrame:
@@ -89,11 +91,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     def cut(batches):
         words = WordIds(model.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                some = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 1000):
+                some = batch.slice(start, 1000)
                 at, out = [], {k: [] for k in ("piece", "start", "length", "ids_crc32")}
                 for row, ids in enumerate(words.encode(some.column(text).to_pylist())):
-                    ids += end
+                    ids = ids.tobytes() + end
                     for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[first : first + 4 * capacity]
                         at.append(row)

@@ -14,54 +14,22 @@ entry per part, never a list of its copies.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from biaslab.llm.exchange import bucket_edges, dealt, packed, unpacked
+from biaslab.llm.names import mixed, prefix_names
 from biaslab.llm.tables import read
 
 CHUNK_BYTES = 1 << 17
 NAMES_SCHEMA = "bucket int, part int, names binary"
 REPLY_SCHEMA = "part int, step int, bucket int, repeated binary"
-_BYTE_NAMES = np.random.default_rng(400).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(29)
-    x *= np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
-
-
-@lru_cache(maxsize=4)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """2**bits powers of an odd base and of its inverse modulo 2**64."""
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        steps = np.full(1 << bits, base, np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
-
-
-def prefix_names(data: np.ndarray, length: int) -> np.ndarray:
-    """Names of the `length` bytes that start at each position with that many bytes left."""
-    if len(data) < length:
-        return np.empty(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    up, down = _powers(max(18, len(data).bit_length()))
-    np.cumsum(_BYTE_NAMES[data] * up[: len(data)], out=sums[1:])
-    # Undoing the power of its start makes equal windows equal at any place.
-    return _mixed((sums[length:] - sums[:-length]) * down[: len(data) - length + 1])
 
 
 def paired(names: np.ndarray, offset: int) -> np.ndarray:
     """Names of longer prefixes from the names at each position and `offset` behind it."""
-    return _mixed(names[:-offset] * np.uint64(3) + _mixed(names[offset:])) if offset else names
+    return mixed(names[:-offset] * np.uint64(3) + mixed(names[offset:])) if offset else names
 
 
 def window_least(values: np.ndarray, width: int) -> np.ndarray:
