@@ -190,6 +190,18 @@ def remove_repeats(docs: DataFrame, length: int = 400, column: str = "text") ->
     return out.select(*[F.col(f"c{i}").alias(n) for i, n in enumerate(names) if n != column], "kept", "removed")
 
 
+def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """`docs` with the text that remove_repeats() keeps, and `n_chars` to match where there is one.
+
+    A character that a cut splits is left out. Documents that lose all stay, with an empty text."""
+    rest = remove_repeats(docs, length)
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    rest = rest.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        rest = rest.withColumn("n_chars", F.length("text").cast("bigint"))
+    return rest.select(docs.columns)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when each byte inside a repeated 400-byte string is removed."""
     out = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), 400)

@@ -34,11 +34,16 @@ def neutral(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))]), docs.columns
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Sessions without one get a temporary folder."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The rows written to the session's checkpoint folder and read from there, so that a lost
-    executor costs no recomputation. Sessions without such a folder get a temporary one."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = context.getConf().get("spark.checkpoint.dir")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="checkpoints-"))
+    executor costs no recomputation."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()

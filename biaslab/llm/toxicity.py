@@ -263,6 +263,11 @@ def toxicity_of(spark: SparkSession, column, model: dict[str, np.ndarray]):
     return scored(column)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents of `docs` that count as clean, the model learned from their own labelled part."""
+    return docs.where(toxicity_of(docs.sparkSession, F.col("text"), toxicity_model(docs, labels)) < DECISION)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from `labels.toxic` outside the held-out fold."""
     docs = read(spark, data_dir, "documents")
