@@ -16,8 +16,9 @@ from biaslab.llm.tables import WORD, parts_for, read, saved
 
 BLOCK_WORDS = 32
 SHARD_SLOTS = 4096
+TASK_SLOTS = 1 << 17
 SLICE_ROWS = 5000
-ROUNDS = 12
+ROUNDS = 8
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
@@ -83,9 +84,10 @@ def mixture(docs: DataFrame, weights: list[float], share: float, most: int) -> t
 
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
     slots = targets.where("source_size > 0").select("number", blocks.alias("blocks"), F.least(most * blocks, F.round(F.col("target") / F.col("source_size") * blocks)).cast("bigint").alias("slots"))
-    shards = parts_for(slots.agg(F.sum("slots")).first()[0], SHARD_SLOTS)
+    total = slots.agg(F.sum("slots")).first()[0]
+    shards = parts_for(total, SHARD_SLOTS)
     slots = slots.where("slots > 0").select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1, F.lit(SHARD_SLOTS).cast("bigint"))).alias("from"))
-    slots = slots.repartition("number", "from").select("number", "blocks", F.explode(F.sequence("from", F.least(F.col("from") + SHARD_SLOTS, "slots") - 1)).alias("slot"))
+    slots = slots.repartition(parts_for(total, TASK_SLOTS), "number", "from").select("number", "blocks", F.explode(F.sequence("from", F.least(F.col("from") + SHARD_SLOTS, "slots") - 1)).alias("slot"))
     turn = F.floor(F.col("slot") / F.col("blocks"))
     slots = slots.select("number", F.pmod(F.xxhash64("number", "slot"), F.lit(shards)).alias("shard"), turn.alias("pass"), permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.xxhash64("number", turn)).alias("block"))
 
@@ -93,7 +95,8 @@ def mixture(docs: DataFrame, weights: list[float], share: float, most: int) -> t
     parts = docs.where("size > 0").select("doc_id", "mark", "number", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((stop - 1) / BLOCK_WORDS))).alias("block"))
     edge = F.col("block") * BLOCK_WORDS - F.col("start")
     parts = parts.select("doc_id", "mark", "number", "start", "block", F.greatest(edge, F.lit(0)).alias("first"), F.least(edge + BLOCK_WORDS, "size").alias("stop"))
-    return docs, parts.join(slots, ["number", "block"]).drop("block")
+    # Slots grow out of few rows, so their size must not be judged by those.
+    return docs, parts.join(slots.hint("merge"), ["number", "block"]).drop("block")
 
 
 def mixed_sizes(docs: DataFrame, weights: list[float] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
