@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from biaslab.llm.tables import parts_for, read, saved
 
 RUN = r"(?:\S*[^\s.!?][ \t]+){0,7}\S+"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 LEAST_CELLS = 1024
 STEPS = 6
 
@@ -90,7 +90,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<slice:int,turn:int>>")
     places = F.concat(F.array(place(number, 0)), F.when(F.array_contains(ends, F.col("at")), F.array(place(number + 1, 1))).otherwise(none), F.when(F.col("at") == known[1], F.array(place(F.lit(0), 2))).otherwise(none))
     rows = docs.withColumn("at", at).select("doc_id", "text", "at", F.explode(places).alias("p")).select("doc_id", "text", "at", "p.*")
-    rows = rows.repartition("slice").withColumn("keys", digests(F.col("text")))
+    rows = rows.repartition(slices, "slice").withColumn("keys", digests(F.col("text")))
     order = Window.partitionBy("slice").orderBy("turn", F.desc("at"), "text")
     rows = rows.select("slice", "turn", "doc_id", "text", "keys", F.row_number().over(order).alias("place"), F.lead("text").over(order).alias("next_text"), F.lead("keys").over(order).alias("next_keys"))
     return rows.where("turn = 0").drop("turn")
