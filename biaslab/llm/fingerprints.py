@@ -18,7 +18,7 @@ from biaslab.llm.tables import parts_for, read, saved
 
 RUN = r"(?:\S*[^\s.!?][ \t]+){0,7}\S+"
 SLICE_BYTES = 1 << 20
-LEAST_CELLS = 1024
+LEAST_CELLS = 1 << 14
 STEPS = 6
 
 
@@ -47,7 +47,7 @@ def differences(pairs: DataFrame, keys: list[str], attempt: int = 0) -> DataFram
     (`apart`) and how many cells could not be peeled (`stuck`). `keys` begins with the column by
     which the rows are partitioned."""
     group = [*keys, "pair", "cells"]
-    cells = F.greatest(F.lit(LEAST_CELLS), F.size("left") + F.size("right")).cast("bigint") * (1 << attempt)
+    cells = F.greatest(F.lit(LEAST_CELLS), 4 * (F.size("left") + F.size("right"))).cast("bigint") * (1 << attempt)
     signed = F.concat(F.transform("left", lambda k: F.struct(k.alias("k"), F.lit(1).alias("n"))), F.transform("right", lambda k: F.struct(k.alias("k"), F.lit(-1).alias("n"))))
     rows = pairs.select(*keys, "pair", cells.alias("cells"), F.explode(signed).alias("d")).select(*group, "d.k", "d.n")
     rows = rows.select(*group, "k", "n", F.xxhash64("k").alias("c"), F.explode(F.array(*[_cell(F.col("k"), t, F.col("cells"), attempt) for t in range(3)])).alias("cell"))
@@ -106,17 +106,22 @@ def compared(docs: DataFrame) -> DataFrame:
     keys = ["slice", "place"]
     pair = lambda n, right: F.struct(F.lit(n).alias("pair"), F.col("keys").alias("left"), right.alias("right"))
     pairs = rows.select(*keys, F.explode(F.array(pair(0, digests(F.col("edited"))), pair(1, F.col("next_keys")))).alias("p")).select(*keys, "p.*")
-    found = saved(differences(pairs, keys))
-    attempt = 0
-    while found.where("stuck > 0").limit(1).count():
-        attempt += 1
-        again = differences(pairs.join(found.where("stuck > 0").select(*keys, "pair"), [*keys, "pair"], "left_semi"), keys, attempt)
-        found = saved(found.where("stuck = 0").union(again))
-    apart = found.groupBy(*keys).agg(*[F.sum(F.when(F.col("pair") == n, F.col("apart"))).alias(f"apart{n}") for n in (0, 1)])
     rows = rows.withColumn("edited_keys", digests(F.col("edited")))
     shown = rows.select(*keys, "doc_id", chars.cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("keys")).alias("fingerprint"), fingerprint(F.col("edited_keys")).alias("edited_fingerprint"), (F.size("keys") + F.size("edited_keys")).alias("both0"), (F.size("keys") + F.size("next_keys")).alias("both1"))
+
+    def by_text(found: DataFrame) -> DataFrame:
+        apart = [F.sum(F.when(F.col("pair") == n, F.col("apart"))).alias(f"apart{n}") for n in (0, 1)]
+        return found.groupBy(*keys).agg(*apart, F.sum("stuck").alias("stuck"))
+
+    # One plan for texts and differences, so that the texts are dealt out once.
+    result, attempt = saved(shown.join(by_text(differences(pairs, keys)), keys, "left")), 0
+    while result.where("stuck > 0").limit(1).count():
+        attempt += 1
+        stuck = result.where("stuck > 0")
+        again = by_text(differences(pairs.join(stuck.select(*keys), keys, "left_semi"), keys, attempt))
+        result = saved(result.where("stuck is null or stuck = 0").unionByName(stuck.drop("apart0", "apart1", "stuck").join(again, keys)))
     alike = lambda n: F.when(F.col(f"both{n}") == 0, 1.0).otherwise(1 - F.coalesce(f"apart{n}", F.lit(0)) / F.col(f"both{n}"))
-    return shown.join(apart, keys, "left").select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", alike(0).alias("near_edited"), alike(1).alias("near_next"))
+    return result.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", alike(0).alias("near_edited"), alike(1).alias("near_next"))
 
 
 def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
