@@ -31,8 +31,6 @@ def backfit(
     rows = train.select("user_id", "movie_id", (F.col("rating") - F.lit(mu)).alias("r"))
     bm = E.key_effect(rows, "movie_id", F.col("r"), movie_lambda, "b_movie").select("movie_id", "b_movie")
     bm = bm.checkpoint(eager=True)
-    bu = None
-    it = 0
     for it in range(1, max_iter + 1):
         bu_new = E.key_effect(
             rows.join(bm, "movie_id"), "user_id", F.col("r") - F.col("b_movie"), user_lambda, "b_user"
@@ -43,8 +41,8 @@ def backfit(
         change = _max_change(bm_new, bm, "movie_id", "b_movie")
         bm, bu = bm_new, bu_new
         if change <= tol:
-            break
-    return bm, bu, it
+            return bm, bu, it
+    raise RuntimeError(f"effects still change by {change:g} after {max_iter} iterations")
 
 
 def _max_change(new: DataFrame, old: DataFrame, key: str, col: str) -> float:

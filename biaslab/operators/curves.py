@@ -115,15 +115,16 @@ def knn_at(points: DataFrame, values: DataFrame, k: int = 5) -> DataFrame:
     return knn_fit(points.select("x", "y"), q, [k]).select(F.col("qid").alias("x0"), "fitted")
 
 
-# Cumulative Poisson(1) probabilities P(N <= j), j = 0..11: bootstrap weights are drawn by
-# inverting this distribution at a hash-derived uniform number.
-def _poisson_cdf(terms: int = 12) -> list[float]:
-    out, acc, f = [], 0.0, 1.0
-    for j in range(terms):
-        if j > 0:
-            f *= j
-        acc += math.exp(-1.0) / f
-        out.append(acc)
+def _poisson_cdf() -> list[float]:
+    """P(N <= j) of a Poisson(1) number for j = 0, 1, ... while it is below 1 in double precision.
+
+    Bootstrap weights are drawn by inverting it at a hash-derived uniform number."""
+    out, total, term, j = [], math.exp(-1.0), math.exp(-1.0), 0
+    while total < 1.0 and (not out or total > out[-1]):
+        out.append(total)
+        j += 1
+        term /= j
+        total += term
     return out
 
 

@@ -11,6 +11,7 @@ only the weeks at which the date curve is evaluated, never a fitted value.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,9 @@ class AdditiveFit:
         self.fit_rows = fit_rows
         self.score_rows = score_rows
         self.ws = ws
-        self.prefix = prefix
+        # A fit with other settings must never pick up this one's tables.
+        settings = (k_rate, k_date, movie_lambda, user_lambda, min_support, as_of_year)
+        self.prefix = f"{prefix}_{hashlib.sha1(repr(settings).encode()).hexdigest()[:10]}"
         self._k_rate = k_rate
         self._k_date = k_date
         self.movie_lambda = movie_lambda

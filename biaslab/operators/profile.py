@@ -201,7 +201,7 @@ def activity_histogram(clean: DataFrame, bins: int = 25) -> DataFrame:
     """log10 of ratings per movie and per user in equal-width bins; bin edges as counts."""
     m = ratings_per(clean, "movie_id").select(F.lit("movie").alias("entity"), F.log10("n").alias("x"))
     u = ratings_per(clean, "user_id").select(F.lit("user").alias("entity"), F.log10("n").alias("x"))
-    h = equal_width_histogram(m.unionByName(u), "entity", "x", bins)
+    h = equal_width_histogram(m.unionByName(u), "entity", "x", bins, one_if_equal=False)
     return h.select(
         "entity", "bin", F.pow(F.lit(10.0), "lo").alias("lo_n"), F.pow(F.lit(10.0), "hi").alias("hi_n"), "count"
     )

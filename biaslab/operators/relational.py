@@ -28,12 +28,13 @@ def top_k_with_ties(df: DataFrame, col: str, k: int, rank_col: str = "rank") ->
     return kept.withColumn(rank_col, F.rank().over(Window.partitionBy(F.lit(0)).orderBy(F.desc(col))).cast("int"))
 
 
-def equal_width_histogram(values: DataFrame, series: str, value: str, bins) -> DataFrame:
+def equal_width_histogram(values: DataFrame, series: str, value: str, bins, one_if_equal: bool = True) -> DataFrame:
     """Equal-width bins from the least to the greatest value per series, every bin returned.
 
     values: series, value. bins: a column expression of the series' value count m, or an int.
     A value v falls in bin floor((v - lo) / w) + 1, the maximum in the last bin; a series
-    whose values are all equal has one bin. Per-series bounds come from one aggregate;
+    whose values are all equal has one bin, or with `one_if_equal` False all bins, the first
+    holding every value. Per-series bounds come from one aggregate;
     counting is a second aggregate on (series, bin); empty bins come from a sequence.
     """
     bounds = values.groupBy(series).agg(
@@ -41,7 +42,7 @@ def equal_width_histogram(values: DataFrame, series: str, value: str, bins) -> D
     )
     nb = bins if not isinstance(bins, int) else F.lit(bins)
     bounds = bounds.withColumn(
-        "_nb", F.when(F.col("_hi") > F.col("_lo"), nb.cast("int")).otherwise(F.lit(1))
+        "_nb", nb.cast("int") if not one_if_equal else F.when(F.col("_hi") > F.col("_lo"), nb.cast("int")).otherwise(F.lit(1))
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_nb"))
     j = values.join(F.broadcast(bounds), series)
     raw = F.floor((F.col(value) - F.col("_lo")) / F.col("_w")).cast("int") + 1

@@ -17,11 +17,15 @@ from biaslab.operators import clean as CL
 from biaslab.operators import effects as E
 from biaslab.operators import splits as S
 from biaslab.operators.model import AdditiveFit
-from biaslab.plans.workspace import Workspace
+from biaslab.plans.workspace import Workspace, input_signature
 from biaslab.session import configure
 from biaslab.sources import tables
 
 
+def input_paths(data_dir: str) -> list[str]:
+    return [tables.table_path(data_dir, "movie_ratings"), tables.table_path(data_dir, "movies")]
+
+
 class Analysis:
     """Stages of the rating analysis over `data_dir`'s movie_ratings and movies."""
 
@@ -29,9 +33,7 @@ class Analysis:
         configure(spark)
         self.spark = spark
         self.data_dir = data_dir
-        self.ws = workspace or Workspace.for_inputs(
-            spark, [tables.table_path(data_dir, "movie_ratings"), tables.table_path(data_dir, "movies")]
-        )
+        self.ws = workspace or Workspace.for_inputs(spark, input_paths(data_dir))
 
     # inputs
     def ratings(self) -> DataFrame:
@@ -93,12 +95,15 @@ class Analysis:
         )
 
 
-_ANALYSES: dict[tuple[str, str], Analysis] = {}
+_ANALYSES: dict[tuple[str, str, str], Analysis] = {}
 
 
 def analysis_for(spark: SparkSession, data_dir: str) -> Analysis:
-    """The session's analysis of `data_dir`, reusing stages already written."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The session's analysis of `data_dir` as it is now, reusing stages already written.
+
+    Replaced input files have another signature, so they get an analysis of their own."""
+    signature = input_signature(spark, input_paths(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), signature)
     a = _ANALYSES.get(key)
     if a is None:
         a = Analysis(spark, data_dir)

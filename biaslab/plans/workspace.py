@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biaslab.session import work_root
+from biaslab.session import stage_root, work_root
 
 
 class Workspace:
@@ -30,7 +30,7 @@ class Workspace:
     def for_inputs(cls, spark: SparkSession, paths: Sequence[str], label: str = "analysis") -> "Workspace":
         """The workspace of an analysis over the given input files."""
         sig = input_signature(spark, paths)
-        return cls(spark, f"{work_root(spark)}/biaslab/{label}-{sig}")
+        return cls(spark, f"{stage_root(spark)}/biaslab/{label}-{sig}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Workspace":
@@ -41,7 +41,8 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return bool(self._fs.exists(self._Path(self.path(name))))
+        """Whether the table is there with the marker that its write job leaves last."""
+        return bool(self._fs.exists(self._Path(f"{self.path(name)}/_SUCCESS")))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

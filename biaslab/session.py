@@ -32,6 +32,18 @@ def configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
 
 
+def stage_root(spark: SparkSession) -> str:
+    """The folder for tables that later sessions find again.
+
+    It is the folder given by `spark.biaslab.stages`, else by `spark.checkpoint.dir`, as
+    configured: Spark's own checkpoint folder has a new random part in every session.
+    Without either setting the tables last as long as the session's private folder.
+    """
+    conf = spark.sparkContext.getConf()
+    root = conf.get("spark.biaslab.stages", None) or conf.get("spark.checkpoint.dir", None)
+    return (root or work_root(spark)).rstrip("/")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written stage tables: the session's checkpoint folder.
 
