@@ -123,6 +123,12 @@ def responses(products: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tupl
     return np.concatenate(best, 1), np.concatenate(at, 1)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; by sorting, which beats hashing for many millions of numbers."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
+
+
 def telling_buckets(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(whether known, log odds of toxic texts, number of texts) of every bucket.
 
@@ -132,9 +138,9 @@ def telling_buckets(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, n
     words.most = 1 << 60
     ids, starts, _ = words.read(texts)
     text = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(ids)]))
-    pairs = np.unique(text * len(words.buckets) + ids)
+    pairs = distinct(text * len(words.buckets) + ids)
     text, ids = np.divmod(pairs[pairs % len(words.buckets) > 0], len(words.buckets))
-    pairs = np.unique((text[:, None] * BUCKETS + np.array(words.buckets)[ids]).ravel())
+    pairs = distinct((text[:, None] * BUCKETS + np.array(words.buckets)[ids]).ravel())
     text, bucket = np.divmod(pairs, BUCKETS)
     seen = np.bincount(bucket, minlength=BUCKETS)
     toxic = np.bincount(bucket, labels[text], minlength=BUCKETS)
@@ -187,9 +193,10 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 30, rate: float = 0
                 slopes[1][:, column] += np.einsum("nf,nfd->df", push, vectors[word])
                 change = push[:, :, None] * filters[:, column].T[None]
                 for k in range(table.shape[1]):
-                    np.add.at(slopes[0], table[word, k], change)
+                    # Slot 0 stands for no embedding and learns nothing.
+                    slot = table[word, k]
+                    np.add.at(slopes[0], slot[slot > 0], change[slot > 0])
                 row += 1
-        slopes[0][0] = 0
         slopes[0] += 1e-5 * embedding
         for value, slope, (m, v) in zip(values, slopes, moments):
             m += 0.1 * (slope - m)
