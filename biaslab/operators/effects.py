@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from biaslab.plans.workspace import written
+
 # Penalties of the final model: movie effect, then user effect.
 MOVIE_LAMBDA = 2.3
 USER_LAMBDA = 4.8
@@ -33,8 +35,12 @@ def key_effect(df: DataFrame, key: str, residual: Column, lam: float, out: str)
 
 
 def movie_effect(train: DataFrame, mu: float, lam: float = 0.0) -> DataFrame:
-    """b_movie = sum(rating - mu) / (n + lam) per movie."""
-    return key_effect(train, "movie_id", F.col("rating") - F.lit(mu), lam, "b_movie")
+    """b_movie = sum(rating - mu) / (n + lam) per movie.
+
+    Sums of half stars are exact, so movies with equal counts and sums get equal effects.
+    """
+    g = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("_s"))
+    return g.select("movie_id", "n", ((F.col("_s") - F.col("n") * F.lit(mu)) / (F.col("n") + F.lit(float(lam)))).alias("b_movie"))
 
 
 def user_effect(train: DataFrame, mu: float, movies: DataFrame, lam: float = 0.0) -> DataFrame:
@@ -107,7 +113,7 @@ def tune_user_lambda(train: DataFrame, test: DataFrame, mu: float, movie_lambda:
 
     Test rows whose user has no train rows cannot be scored and are left out.
     """
-    bm = movie_effect(train, mu, movie_lambda).select("movie_id", "b_movie")
+    bm = written(movie_effect(train, mu, movie_lambda).select("movie_id", "b_movie"))
     r = F.col("rating") - F.lit(mu) - F.col("b_movie")
     tr = sums(train.join(bm, "movie_id"), "user_id", r)
     te = moments(test.join(bm, "movie_id"), "user_id", r)
@@ -127,10 +133,10 @@ BASELINE_METHODS = ["mean", "movie", "movie_user", "reg_movie", "reg_movie_user"
 
 def baseline_leaderboard(train: DataFrame, test: DataFrame, mu: float) -> DataFrame:
     """Test rmse of the six baseline models, all scored in one scan of the test rows."""
-    bm0 = movie_effect(train, mu, 0.0)
-    bu0 = user_effect(train, mu, bm0, 0.0)
-    bmr = movie_effect(train, mu, MOVIE_LAMBDA)
-    bur = user_effect(train, mu, bmr, USER_LAMBDA)
+    bm0 = written(movie_effect(train, mu, 0.0))
+    bu0 = written(user_effect(train, mu, bm0, 0.0))
+    bmr = written(movie_effect(train, mu, MOVIE_LAMBDA))
+    bur = written(user_effect(train, mu, bmr, USER_LAMBDA))
     j = (
         test.select("user_id", "movie_id", "rating")
         .join(bm0.select("movie_id", F.col("b_movie").alias("m0")), "movie_id", "left")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from biaslab.functions import columns as C
 from biaslab.operators.quota import mark_lowest
+from biaslab.plans.workspace import written
 
 HOLDOUT_SEED = "1"
 INNER_SEED = "2023"
@@ -55,7 +56,7 @@ def holdout_split(enriched: DataFrame, fraction_tenths: int = 1) -> DataFrame:
     marked = mark_lowest(
         d, ["_stratum"], "_h", lambda n: C.ceil_div(n * F.lit(fraction_tenths), 10), "_cand"
     )
-    return repair_cold_start(marked, "_cand").drop("_stratum", "_h")
+    return repair_cold_start(written(marked.drop("_stratum", "_h")), "_cand")
 
 
 def repair_cold_start(marked: DataFrame, cand: str) -> DataFrame:
@@ -66,7 +67,7 @@ def repair_cold_start(marked: DataFrame, cand: str) -> DataFrame:
     rest = marked.where(~F.col(cand))
     cands = marked.where(F.col(cand))
     users = rest.select("user_id").distinct().withColumn("_u", F.lit(True))
-    movies = rest.select("movie_id").distinct().withColumn("_m", F.lit(True))
+    movies = written(rest.select("movie_id").distinct().withColumn("_m", F.lit(True)))
     checked = cands.join(users, "user_id", "left").join(movies, "movie_id", "left")
     held = F.coalesce(F.col("_u") & F.col("_m"), F.lit(False))
     checked = checked.withColumn("split", F.when(held, "holdout").otherwise("dev")).drop("_u", "_m")
@@ -79,20 +80,14 @@ def per_user_split(dev: DataFrame) -> DataFrame:
     """Label each dev row 'train', 'test' or 'dropped'.
 
     For a user with m rows the ceil(m/5) rows with the smallest md5('2023:user:movie')
-    are test candidates. Test candidates of movies without train candidates are dropped,
-    then train candidates of movies without remaining test rows are dropped. Users are
-    not aligned.
+    are test candidates. Only movies with both train and test candidates keep their rows;
+    all others are dropped. Users are not aligned.
     """
     d = dev.withColumn("_h", C.seeded_md5(INNER_SEED, "user_id", "movie_id"))
     marked = mark_lowest(d, ["user_id"], "_h", lambda n: C.ceil_div(n, 5), "_test")
-    train_movies = marked.where(~F.col("_test")).select("movie_id").distinct().withColumn("_tm", F.lit(True))
-    m1 = marked.join(train_movies, "movie_id", "left")
-    test_kept = F.col("_test") & F.col("_tm").isNotNull()
-    test_movies = m1.where(test_kept).select("movie_id").distinct().withColumn("_vm", F.lit(True))
-    m2 = m1.join(test_movies, "movie_id", "left")
-    side = (
-        F.when(F.col("_test") & F.col("_tm").isNotNull(), "test")
-        .when(~F.col("_test") & F.col("_vm").isNotNull(), "train")
-        .otherwise("dropped")
+    marked = written(marked.select("user_id", "movie_id", "rating", "ts", "name", "year", "genres", "_test"))
+    both = marked.groupBy("movie_id").agg((F.min("_test") != F.max("_test")).alias("_both"))
+    side = F.when(~F.col("_both"), "dropped").when(F.col("_test"), "test").otherwise("train")
+    return marked.join(written(both), "movie_id").select(
+        "user_id", "movie_id", "rating", "ts", "name", "year", "genres", side.alias("side")
     )
-    return m2.select("user_id", "movie_id", "rating", "ts", "name", "year", "genres", side.alias("side"))

@@ -17,7 +17,7 @@ from biaslab.operators import clean as CL
 from biaslab.operators import effects as E
 from biaslab.operators import splits as S
 from biaslab.operators.model import AdditiveFit
-from biaslab.plans.workspace import Workspace, input_signature
+from biaslab.plans.workspace import Workspace, input_signature, written
 from biaslab.session import configure
 from biaslab.sources import tables
 
@@ -79,10 +79,10 @@ class Analysis:
         return E.mean_rating(self.train())
 
     def movie_effect(self, lam: float = 0.0) -> DataFrame:
-        return E.movie_effect(self.train(), self.mu, lam)
+        return written(E.movie_effect(self.train(), self.mu, lam))
 
     def user_effect(self, movie_lambda: float = 0.0, user_lambda: float = 0.0) -> DataFrame:
-        return E.user_effect(self.train(), self.mu, self.movie_effect(movie_lambda), user_lambda)
+        return written(E.user_effect(self.train(), self.mu, self.movie_effect(movie_lambda), user_lambda))
 
     # the additive model: on train rows scored on test rows (fixed k), and refitted on dev
     @cached_property

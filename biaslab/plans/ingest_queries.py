@@ -6,14 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biaslab.plans import base_sql as B
-from biaslab.plans.analysis import analysis_for
+from biaslab.plans.analysis import analysis_for, input_paths
+from biaslab.plans.workspace import Workspace, add_new_rows, input_signature, update_table
 from biaslab.sources import lines as L
 from biaslab.sources import tables
 
 
+def load_lines(spark: SparkSession, folder: str, parsed: DataFrame) -> DataFrame:
+    """Adds parsed lines to the tables `valid` and `quarantined` in `folder`, each line once, and
+    returns both together."""
+    keys = ["source_file", "line_no"]
+    valid = add_new_rows(spark, f"{folder}/valid", parsed.where("reason is null").drop("reason"), keys)
+    bad = add_new_rows(spark, f"{folder}/quarantined", parsed.where("reason is not null").select(*keys, "reason"), keys)
+    return valid.unionByName(bad, allowMissingColumns=True).select(*parsed.columns)
+
+
 def load_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings of every delivered line, with the quarantine reason of bad lines."""
-    return L.parse_rating_lines(tables.read_rating_lines(spark, data_dir))
+    folder = Workspace.for_inputs(spark, [tables.table_path(data_dir, "rating_lines")], "ratings-loaded").root
+    return load_lines(spark, folder, L.parse_rating_lines(tables.read_rating_lines(spark, data_dir)))
 
 
 _RATING_LINES_CTE = r"""
@@ -52,7 +63,8 @@ FROM RL"""
 
 def load_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed catalog rows of every delivered line, with the quarantine reason of bad lines."""
-    return L.parse_movie_lines(tables.read_movie_lines(spark, data_dir))
+    folder = Workspace.for_inputs(spark, [tables.table_path(data_dir, "movie_lines")], "movies-loaded").root
+    return load_lines(spark, folder, L.parse_movie_lines(tables.read_movie_lines(spark, data_dir)))
 
 
 _MOVIE_LINES_CTE = r"""
@@ -87,7 +99,9 @@ def merge_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log with the valid delivered ratings upserted, latest per user and movie."""
     a = analysis_for(spark, data_dir)
     parsed = L.parse_rating_lines(tables.read_rating_lines(spark, data_dir))
-    return L.merge_rating_lines(a.clean, parsed)
+    lines = tables.table_path(data_dir, "rating_lines")
+    folder = Workspace.for_inputs(spark, [*input_paths(data_dir), lines], "log").root
+    return update_table(spark, folder, input_signature(spark, [lines]), lambda: a.clean, lambda log: L.merge_rating_lines(log, parsed))
 
 
 MERGE_RATING_LINES_SQL = B.CLEAN + "," + _RATING_LINES_CTE.strip() + """,
@@ -102,7 +116,10 @@ FROM UN QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
 def merge_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with valid delivered catalog lines upserted by movie_id."""
     parsed = L.parse_movie_lines(tables.read_movie_lines(spark, data_dir))
-    return L.merge_movie_lines(tables.read_movies(spark, data_dir), parsed)
+    lines = tables.table_path(data_dir, "movie_lines")
+    folder = Workspace.for_inputs(spark, [tables.table_path(data_dir, "movies"), lines], "catalog").root
+    movies = lambda: tables.read_movies(spark, data_dir)
+    return update_table(spark, folder, input_signature(spark, [lines]), movies, lambda now: L.merge_movie_lines(now, parsed))
 
 
 MERGE_MOVIE_LINES_SQL = "WITH " + _MOVIE_LINES_CTE.strip() + """,

@@ -81,6 +81,47 @@ class Workspace:
         return sorted(out)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """`df` written to the work folder and read back.
+
+    Later plans start from the table, and a join with it can split a hot key of the other side,
+    which a join with a grouped result in the same plan cannot.
+    """
+    return Workspace.fresh(df.sparkSession, "part").write(df, "rows")
+
+
+def add_new_rows(spark: SparkSession, folder: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table at `folder` with those of `rows` added whose keys it lacks.
+
+    Each call adds one batch, whole or not at all, so a repeated or restarted load adds nothing twice.
+    """
+    ws = Workspace(spark, folder)
+    batches = ws.names()
+    if batches:
+        rows = rows.join(spark.read.parquet(*map(ws.path, batches)).select(*keys), list(keys), "left_anti")
+    if not batches or not rows.isEmpty():
+        batches.append(f"batch-{len(batches):06d}")
+        ws.write(rows, batches[-1])
+    return spark.read.parquet(*map(ws.path, batches))
+
+
+def update_table(
+    spark: SparkSession, folder: str, delivery: str, first: Callable[[], DataFrame], update: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The table at `folder` after `update`; it starts as `first`.
+
+    A new version replaces the old one when it is completely written. A delivery that has been
+    applied already changes nothing.
+    """
+    ws = Workspace(spark, folder)
+    versions = ws.names()
+    if not any(v.endswith(f"-{delivery}") for v in versions):
+        now = ws.read(versions[-1]) if versions else first()
+        versions.append(f"version-{len(versions):06d}-{delivery}")
+        ws.write(update(now), versions[-1])
+    return ws.read(versions[-1])
+
+
 def input_signature(spark: SparkSession, paths: Sequence[str]) -> str:
     """A short digest of the inputs' paths, sizes and modification times."""
     jvm = spark._jvm

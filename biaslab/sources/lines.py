@@ -7,7 +7,7 @@ reason names the first check it failed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biaslab.functions import columns as C
@@ -22,6 +22,23 @@ _RATING_TEXT = r"^[0-9]+(\.[0-9])?$"
 _SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """source_file, line_no, line of delivered text files: one file, or a folder with distinct names.
+
+    Large files are read in blocks by many tasks. A line's number is its place in its block after
+    the lines of all earlier blocks, so only one row per block is ever ordered.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
+    )
+    blocks = raw.groupBy("source_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    number = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return raw.join(blocks, ["source_file", "_block"]).select("source_file", number.alias("line_no"), "line")
+
+
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and surrounding spaces, tabs and line ends."""
     return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), _SPACE, "")
@@ -110,22 +127,25 @@ def merge_rating_lines(clean: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     """Upsert valid delivered ratings into the clean log, latest per (user_id, movie_id).
 
     The greatest ts wins; on a tie a delivered line beats the log, and among lines the
-    greatest (source_file, line_no). origin is 'log' or the winning line's source_file.
+    greatest (source_file, line_no). origin is the winning line's source_file, else what the
+    log says, 'log' where it has no such column.
     One hash aggregate on the composite key; repeating the merge changes nothing.
     """
+    origin = F.col("origin") if "origin" in clean.columns else F.lit("log")
     log = clean.select(
         "user_id", "movie_id", "rating", "ts",
         F.lit(0).alias("_src"), F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("long").alias("line_no"),
+        origin.alias("origin"),
     )
     lines = parsed_lines.where(F.col("reason").isNull()).select(
-        "user_id", "movie_id", "rating", "ts", F.lit(1).alias("_src"), "source_file", "line_no"
+        "user_id", "movie_id", "rating", "ts", F.lit(1).alias("_src"), "source_file", "line_no", F.col("source_file").alias("origin")
     )
     w = log.unionByName(lines).groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("ts", "_src", "source_file", "line_no", "rating")).alias("w")
+        F.max(F.struct("ts", "_src", "source_file", "line_no", "rating", "origin")).alias("w")
     )
     return w.select(
         "user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.ts").alias("ts"),
-        F.when(F.col("w._src") == 0, F.lit("log")).otherwise(F.col("w.source_file")).alias("origin"),
+        F.col("w.origin").alias("origin"),
     )
 
 
