@@ -137,7 +137,8 @@ def quality_rules(docs: DataFrame, labels: DataFrame, most_rows: int = 8000) ->
     known = labels.where("quality is not null").select(F.col("doc_id").alias("labelled"), "quality").where(id_remainder("labelled", 3) != 1)
     chosen = known.orderBy(F.xxhash64("labelled"), "quality").limit(most_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-    rows = text_statistics(rows).select("labelled", "quality", F.inline("statistics")).toPandas().sort_values("labelled")
+    # inline would add a filter on the statistics, which Spark then computes for all documents.
+    rows = text_statistics(rows).select("labelled", "quality", F.inline_outer("statistics")).toPandas().sort_values("labelled")
     names = [c for c in rows.columns if c not in ("labelled", "quality")]
     return fit_rules(rows[names].to_numpy(float), rows["quality"].to_numpy(int), names)
 
