@@ -2,8 +2,10 @@
 
 A bigram's count is quantised on a logarithmic scale, and the filter holds the bigram once for
 each step up to its count. A lookup probes step after step until one is missing, so a count comes
-back exactly or, rarely, too high. The filter has a bounded size and is broadcast. Counts of single
-words are exact: each part of the texts asks for the words it holds.
+back exactly or, rarely, too high. The filter has eight bits for each entry at any size. It lies in
+buckets of bigrams, and ranges of buckets are broadcast one after the other, each of bounded size;
+every range answers the bigrams that fall into it. Counts of single words are exact: each part of
+the texts asks for the words it holds.
 
 A word's probability mixes the share of its bigram among its predecessor's with its own share of
 all words. The weights depend on how often the predecessor was seen and are chosen on one part of
@@ -24,10 +26,12 @@ END = np.uint64(0x5BD1E995)
 BASE = 1.5
 PROBES = 3
 BITS_PER_ENTRY = 8
-MOST_FILTER_BYTES = 256 << 20
+MOST_SENT_BYTES = 256 << 20
 STEPS = np.ceil(BASE ** np.arange(100)).astype(np.float64)
 WEIGHTS = np.array([0.0, 0.001, 0.003, 0.01, 0.03, 0.07, 0.15, 0.3, 0.5, 0.7, 0.9])
 CLASSES = 48
+LOOKUPS = 1 << 18
+DOCS = 500
 
 
 class Tokens:
@@ -60,10 +64,10 @@ def _positions(pairs: np.ndarray, step: np.ndarray | int, probe: int, bits: np.n
     return ((mixed(pairs ^ salt) >> np.uint64(32)) * np.asarray(bits).astype(np.uint64)) >> np.uint64(32)
 
 
-def filter_bucket(names: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
+def filter_bucket(names: np.ndarray, counts: np.ndarray) -> bytes:
     """One bucket's share of the filter for distinct bigrams with their counts."""
     steps = np.searchsorted(STEPS, counts, "right")
-    bits = 8 * max(8, min(most_bytes, int(steps.sum()) * BITS_PER_ENTRY // 8))
+    bits = 8 * max(8, int(steps.sum()) * BITS_PER_ENTRY // 8)
     marks = np.zeros(bits, bool)
     for step in range(int(steps.max(initial=0))):
         own = names[steps > step]
@@ -72,16 +76,31 @@ def filter_bucket(names: np.ndarray, counts: np.ndarray, most_bytes: int) -> byt
     return np.packbits(marks).tobytes()
 
 
+def bucket_ranges(sizes: dict[int, int], most_bytes: int) -> list[list[int]]:
+    """The buckets in order, in ranges of at most `most_bytes`; a larger bucket is a range of its own."""
+    ranges, held = [], 0
+    for bucket in sorted(sizes):
+        if not ranges or held + sizes[bucket] > most_bytes:
+            ranges.append([])
+            held = 0
+        ranges[-1].append(bucket)
+        held += sizes[bucket]
+    return ranges
+
+
 class CountFilter:
-    def __init__(self, buckets: dict[int, bytes], bucket_bits: int):
-        sizes = np.array([len(buckets.get(b, b"")) for b in range(1 << bucket_bits)], np.int64)
-        self.data = np.frombuffer(b"".join(buckets.get(b, b"") for b in range(1 << bucket_bits)), np.uint8)
-        self.first, self.bits, self.shift = 8 * (np.cumsum(sizes) - sizes), 8 * sizes, np.uint64(64 - bucket_bits)
-
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The least count that each bigram's highest step stands for; 0 for unknown ones."""
-        out = np.zeros(len(pairs))
-        bucket = (pairs >> self.shift).astype(np.int64)
+    """A range of the filter's buckets: their numbers in order, their sizes in bytes and their bits."""
+
+    def __init__(self, buckets: list[int], sizes: list[int], data: bytes, bucket_bits: int):
+        self.data, self.shift = np.frombuffer(data, np.uint8), np.uint64(64 - bucket_bits)
+        self.lowest, spread = buckets[0], np.zeros(buckets[-1] - buckets[0] + 1, np.int64)
+        spread[np.array(buckets) - self.lowest] = sizes
+        self.first, self.bits = 8 * (np.cumsum(spread) - spread), 8 * spread
+
+    def steps(self, pairs: np.ndarray) -> np.ndarray:
+        """How many steps each bigram of these buckets has; 0 for unknown ones."""
+        out = np.zeros(len(pairs), np.uint8)
+        bucket = (pairs >> self.shift).astype(np.int64) - self.lowest
         at = np.flatnonzero(self.bits[bucket])
         for step in range(len(STEPS)):
             for probe in range(PROBES):
@@ -89,10 +108,18 @@ class CountFilter:
                 at = at[(self.data[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1]
             if not len(at):
                 break
-            out[at] = STEPS[step]
+            out[at] = step + 1
         return out
 
 
+def _small(numbers: np.ndarray | bytes) -> bytes:
+    return pa.compress(numbers if isinstance(numbers, bytes) else numbers.tobytes(), "zstd", asbytes=True)
+
+
+def _whole(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, "zstd", asbytes=True)
+
+
 def language_model_scores(docs: DataFrame, learn) -> DataFrame:
     """All columns of `docs` but the text, and n_tokens, n_known, train_tokens, base_score, score.
 
@@ -110,68 +137,100 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
     def ask(table: pa.Table) -> pa.Table:
         tokens = Tokens(_texts(table))
         learned = np.repeat(table.column(flag).to_numpy(), tokens.lengths)
-        counts = np.bincount(tokens.ids[learned], minlength=len(tokens.names)).astype(np.uint32)
-        edges = bucket_edges(tokens.names, bits)
-        full = np.flatnonzero(np.diff(edges))
-        part = table.column("part")[0].as_py()
-        return pa.table({"bucket": pa.array(full, pa.int32()), "part": pa.array([part] * len(full), pa.int32()), "names": pa.array([packed(tokens.names[edges[b] : edges[b + 1]]) for b in full], pa.binary()), "counts": pa.array([counts[edges[b] : edges[b + 1]].tobytes() for b in full], pa.binary())})
+        part, out = table.column("part")[0].as_py(), []
+        for pairs, (found, at) in enumerate([(tokens.names, tokens.ids), np.unique(tokens.pairs(), return_inverse=True)]):
+            counts = np.bincount(at[learned], minlength=len(found)).astype(np.uint32)
+            edges = bucket_edges(found, bits)
+            for b in np.flatnonzero(np.diff(edges)).tolist():
+                own = slice(edges[b], edges[b + 1])
+                out.append((bool(pairs), b, part, int(edges[b + 1] - edges[b]), _small(packed(found[own])), _small(counts[own])))
+        kinds = (pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        return pa.table([pa.array(x, k) for x, k in zip(zip(*out), kinds)], ["pairs", "bucket", "part", "size", "names", "counts"])
+
+    def names_of(table) -> list[np.ndarray]:
+        return [unpacked(_whole(x, 8 * n)) for x, n in zip(table.column("names").to_pylist(), table.column("size").to_pylist())]
+
+    def summed(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """The lists of names, the distinct names, the places of all among them, and their counts."""
+        lists = names_of(table)
+        counts = [np.frombuffer(_whole(x, 4 * n), np.uint32) for x, n in zip(table.column("counts").to_pylist(), table.column("size").to_pylist())]
+        found, at = np.unique(np.concatenate(lists), return_inverse=True)
+        return lists, found, at, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
     def answer(table: pa.Table) -> pa.Table:
-        lists = [unpacked(x) for x in table.column("names").to_pylist()]
-        found, at = np.unique(np.concatenate(lists), return_inverse=True)
-        sums = np.bincount(at, np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()]), len(found)).astype(np.int64)
+        lists, _, at, sums = summed(table)
         replies = np.split(sums[at], np.cumsum([len(x) for x in lists])[:-1])
         n = len(lists)
-        return pa.table({"part": table.column("part"), "bucket": table.column("bucket"), "counts": pa.array([x.tobytes() for x in replies], pa.binary()), "words": pa.array([int(sums.sum())] * n), "kinds": pa.array([int((sums > 0).sum())] * n)})
-
-    def send_pairs(batches):
-        texts, size = [], 0
-
-        def sent():
-            found, counts = np.unique(Tokens(texts).pairs(), return_counts=True)
-            edges = bucket_edges(found, bits)
-            full = np.flatnonzero(np.diff(edges))
-            return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([packed(found[edges[b] : edges[b + 1]]) for b in full], pa.binary()), pa.array([counts[edges[b] : edges[b + 1]].astype(np.uint32).tobytes() for b in full], pa.binary())], ["bucket", "names", "counts"])
-
-        for batch in batches:
-            for text in _texts(batch):
-                texts.append(text)
-                size += len(text)
-                if size > 8 << 20:
-                    yield sent()
-                    texts, size = [], 0
-        if texts:
-            yield sent()
+        return pa.table({"pairs": table.column("pairs"), "part": table.column("part"), "bucket": table.column("bucket"), "counts": pa.array([x.tobytes() for x in replies], pa.binary()), "words": pa.array([int(sums.sum())] * n), "kinds": pa.array([int((sums > 0).sum())] * n)})
 
     def build(table: pa.Table) -> pa.Table:
-        found, at = np.unique(np.concatenate([unpacked(x) for x in table.column("names").to_pylist()]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()]))
-        return pa.table({"bucket": table.column("bucket")[:1], "bits": pa.array([filter_bucket(found, counts, min(MOST_FILTER_BYTES >> bits, 1 << 28))], pa.binary())})
+        _, found, _, sums = summed(table)
+        return pa.table({"bucket": table.column("bucket")[:1], "bits": pa.array([filter_bucket(found[sums > 0], sums[sums > 0])], pa.binary())})
 
     spark = docs.sparkSession
     grouped = rows.groupBy("part")
-    replies = saved(grouped.applyInArrow(ask, "bucket int, part int, names binary, counts binary").groupBy("bucket").applyInArrow(answer, "part int, bucket int, counts binary, words bigint, kinds bigint"))
+    asked = saved(grouped.applyInArrow(ask, "pairs boolean, bucket int, part int, size int, names binary, counts binary"))
+    replies = saved(asked.where("not pairs").groupBy("bucket").applyInArrow(answer, "pairs boolean, part int, bucket int, counts binary, words bigint, kinds bigint"))
     sizes = replies.groupBy("bucket").agg(F.first("words").alias("words"), F.first("kinds").alias("kinds")).agg(F.sum("words"), F.sum("kinds")).first()
     words, kinds = sizes[0] or 0, sizes[1] or 0
-    buckets = rows.where(flag).select("data").mapInArrow(send_pairs, "bucket int, names binary, counts binary").groupBy("bucket").applyInArrow(build, "bucket int, bits binary").collect()
-    shared = spark.sparkContext.broadcast({r["bucket"]: bytes(r["bits"]) for r in buckets})
-    loaded: list[CountFilter] = []
-
-    def looked_up(table: pa.Table, answers: pa.Table):
-        """Tokens, counts of each token and its predecessor, and of the pair."""
-        if not loaded:
-            loaded.append(CountFilter(shared.value, bits))
+    answers = replies.select("part", "pairs", "bucket", "counts")
+    filters = saved(asked.where("pairs").groupBy("bucket").applyInArrow(build, "bucket int, bits binary"))
+    held = {r[0]: r[1] for r in filters.select("bucket", F.octet_length("bits")).collect()}
+
+    def found_in(buckets: list[int]) -> DataFrame:
+        """The steps of all bigrams in a range of buckets, for each part that asked."""
+        among = F.col("bucket").between(buckets[0], buckets[-1])
+        data = b"".join(r["bits"] for r in sorted(filters.where(among).collect()))
+        shared = spark.sparkContext.broadcast((buckets, [held[b] for b in buckets], data, bits))
+
+        def find(batches):
+            some = CountFilter(*shared.value)
+            for batch in batches:
+                lists = names_of(batch)
+                names = np.concatenate([np.empty(0, np.uint64), *lists])
+                steps = np.concatenate([np.empty(0, np.uint8), *(some.steps(names[i : i + LOOKUPS]) for i in range(0, len(names), LOOKUPS))])
+                ends = np.cumsum([0, *map(len, lists)])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("part", "pairs", "bucket")), pa.array([steps[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["part", "pairs", "bucket", "counts"])
+
+        out = saved(asked.where("pairs").where(among).mapInArrow(find, "part int, pairs boolean, bucket int, counts binary"))
+        shared.unpersist()
+        return out
+
+    for buckets in bucket_ranges(held, MOST_SENT_BYTES):
+        answers = answers.unionByName(found_in(buckets))
+
+    def look_up(table: pa.Table, answers: pa.Table) -> pa.Table:
+        """For each text the counts of its words and the steps of its bigrams."""
         tokens = Tokens(_texts(table))
-        counts = np.zeros(len(tokens.names))
-        edges = bucket_edges(tokens.names, bits)
-        for bucket, own in zip(answers.column("bucket").to_pylist(), answers.column("counts").to_pylist()):
-            counts[edges[bucket] : edges[bucket + 1]] = np.frombuffer(own, np.int64)
-        pairs = np.zeros(len(tokens.ids))
-        known = np.flatnonzero((counts[tokens.ids] > 0) & (counts[tokens.before] > 0))
-        names = tokens.pairs()[known]
-        for first in range(0, len(known), 1 << 18):
-            pairs[known[first : first + (1 << 18)]] = loaded[0].counts(names[first : first + (1 << 18)])
-        return tokens, counts[tokens.ids], counts[tokens.before], pairs
+        found, at = np.unique(tokens.pairs(), return_inverse=True)
+        counts, steps = np.zeros(len(tokens.names), np.int64), np.zeros(len(found), np.uint8)
+        goals = [(counts, bucket_edges(tokens.names, bits)), (steps, bucket_edges(found, bits))]
+        for pairs, bucket, own in zip(*(answers.column(c).to_pylist() for c in ("pairs", "bucket", "counts"))):
+            goal, edges = goals[pairs]
+            goal[edges[bucket] : edges[bucket + 1]] = np.frombuffer(own, goal.dtype)
+        own, steps = counts[tokens.ids], np.where((counts[tokens.ids] > 0) & (counts[tokens.before] > 0), steps[at], 0).astype(np.uint8)
+        out = table.select(["part", flag, *(f.name for f in kept)])
+        spans = [slice(a, a + n) for a, n in zip(tokens.starts.tolist(), tokens.lengths.tolist())]
+        for name, values in (("n_tokens", tokens.lengths), ("own", [_small(own[x]) for x in spans]), ("steps", [_small(steps[x]) for x in spans])):
+            out = out.append_column(name, pa.array(values))
+        return out
+
+    types = "".join(f", {f.name} {f.dataType.simpleString()}" for f in kept)
+    looked_up = saved(grouped.cogroup(answers.groupBy("part")).applyInArrow(look_up, f"part int, {flag} boolean{types}, n_tokens bigint, own binary, steps binary"))
+
+    def counted(batch: pa.RecordBatch):
+        """First positions of the texts; counts of each token and its predecessor, and of the pair."""
+        lengths = batch.column("n_tokens").to_numpy()
+        own = np.concatenate([np.frombuffer(_whole(x, 8 * n), np.int64) for x, n in zip(batch.column("own").to_pylist(), lengths.tolist())])
+        steps = np.concatenate([np.frombuffer(_whole(x, n), np.uint8) for x, n in zip(batch.column("steps").to_pylist(), lengths.tolist())])
+        starts = np.cumsum(lengths) - lengths
+        before = np.roll(own, 1)
+        # A text's first word follows an end, and its last token is one.
+        before[starts] = own[starts + lengths - 1]
+        return starts, own, before, np.r_[0, STEPS][steps]
+
+    def slices(batches):
+        return (batch.slice(i, DOCS) for batch in batches for i in range(0, batch.num_rows, DOCS))
 
     def share(counts):
         return (counts + 0.5) / (words + 0.5 * (kinds + 1))
@@ -179,33 +238,34 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
     def classes(before):
         return np.minimum(CLASSES - 1, np.ceil(np.log2(before + 1))).astype(np.int64)
 
-    def weigh(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return pa.table({"class": pa.array([], pa.int32()), "gains": pa.array([], pa.list_(pa.float64()))})
-        tokens, own, before, pairs = looked_up(table, answers)
-        use = np.repeat(table.column(flag).to_numpy(), tokens.lengths) & (before > 1)
-        own, before, pairs = own[use] - 1, before[use] - 1, np.maximum(pairs[use] - 1, 0)
-        gains = np.stack([np.bincount(classes(before), np.log((1 - w) * share(own) + w * np.minimum(pairs / before, 1)), CLASSES) for w in WEIGHTS], 1)
-        return pa.table({"class": pa.array(range(CLASSES), pa.int32()), "gains": pa.array(gains.tolist(), pa.list_(pa.float64()))})
-
-    one = rows.where("part = 0").groupBy("part").cogroup(replies.where("part = 0").groupBy("part"))
+    def weigh(batches):
+        gains = np.zeros((CLASSES, len(WEIGHTS)))
+        for batch in slices(batches):
+            _, own, before, pairs = counted(batch)
+            use = before > 1
+            own, before, pairs = own[use] - 1, before[use] - 1, np.maximum(pairs[use] - 1, 0)
+            group, plain, follows = classes(before), share(own), np.minimum(pairs / before, 1)
+            gains += np.stack([np.bincount(group, np.log((1 - w) * plain + w * follows), CLASSES) for w in WEIGHTS], 1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), *(pa.array(x) for x in gains.T)], ["class", *gain_names])
+
+    gain_names = [f"gain{i}" for i in range(len(WEIGHTS))]
+    weighed = looked_up.where("part = 0").where(flag).select("n_tokens", "own", "steps").mapInArrow(weigh, "class int, " + ", ".join(f"{x} double" for x in gain_names))
     weights = np.zeros(CLASSES)
-    for row in one.applyInArrow(weigh, "class int, gains array<double>").collect():
-        weights[row["class"]] = WEIGHTS[int(np.argmax(row["gains"]))]
-
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, own, before, pairs = looked_up(table, answers)
-        plain = share(own)
-        weight = np.where(before > 0, weights[classes(before)], 0)
-        mixed = (1 - weight) * plain + weight * np.minimum(pairs / np.maximum(before, 1), 1)
-        out = table.select([f.name for f in kept])
-        total = lambda x: np.add.reduceat(x, tokens.starts)
-        for name, values in (("n_tokens", tokens.lengths), ("n_known", total((own > 0).astype(np.int64))), ("train_tokens", np.full(len(out), words)), ("base_score", total(np.log10(plain))), ("score", total(np.log10(mixed)))):
-            out = out.append_column(name, pa.array(values))
-        return out
+    for row in weighed.groupBy("class").agg(*[F.sum(x).alias(x) for x in gain_names]).collect():
+        weights[row["class"]] = WEIGHTS[int(np.argmax([row[x] for x in gain_names]))]
+
+    def score(batches):
+        for batch in slices(batches):
+            starts, own, before, pairs = counted(batch)
+            plain = share(own)
+            weight = np.where(before > 0, weights[classes(before)], 0)
+            mixed = (1 - weight) * plain + weight * np.minimum(pairs / np.maximum(before, 1), 1)
+            total = lambda x: np.add.reduceat(x, starts)
+            results = {"n_known": total((own > 0).astype(np.int64)), "train_tokens": np.full(len(starts), words), "base_score": total(np.log10(plain)), "score": total(np.log10(mixed))}
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), batch.column("n_tokens"), *map(pa.array, results.values())], [*(f.name for f in kept), "n_tokens", *results])
 
     schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept), "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"])
-    out = grouped.cogroup(replies.groupBy("part")).applyInArrow(score, schema)
+    out = looked_up.mapInArrow(score, schema)
     return out.select(*[F.col(f"c{i}").alias(n) for i, n in enumerate(names) if n not in ("text", "learned from")], "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -105,6 +105,27 @@ def test_base_scores_are_exact(docs, empty):
     assert language_model.language_model_scores(empty, F.lit(True)).count() == 0
 
 
+def test_unseen_bigrams_stay_unseen_in_any_number_of_ranges(docs, monkeypatch):
+    names = np.unique(RNG.integers(0, 1 << 63, 40_000, dtype=np.uint64) * np.uint64(2))
+    edges = np.searchsorted(names, np.arange(5, dtype=np.uint64)[:4] << np.uint64(62)).tolist() + [len(names)]
+    data = {b: language_model.filter_bucket(names[edges[b] : edges[b + 1]], np.full(edges[b + 1] - edges[b], 3)) for b in range(4)}
+    ranges = language_model.bucket_ranges({b: len(x) for b, x in data.items()}, 2 * len(data[0]) + 2000)
+    assert len(ranges) > 1 and sum(ranges, []) == [0, 1, 2, 3]
+    for own in ranges:
+        some = language_model.CountFilter(own, [len(data[b]) for b in own], b"".join(data[b] for b in own), 2)
+        seen = names[edges[own[0]] : edges[own[-1] + 1]]
+        assert (language_model.STEPS[some.steps(seen) - 1] >= 3).all()
+        assert (some.steps(seen + np.uint64(1)) > 0).mean() < 0.06
+
+    def scores():
+        return {r["doc_id"]: r["score"] for r in language_model.language_model_scores(docs, F.col("doc_id") % 2 == 1).collect()}
+
+    whole, sent = scores(), []
+    monkeypatch.setattr(language_model, "MOST_SENT_BYTES", 1000)
+    monkeypatch.setattr(language_model, "bucket_ranges", lambda *a, f=language_model.bucket_ranges: sent.extend(f(*a)) or sent)
+    assert scores() == pytest.approx(whole) and len(sent) > 2
+
+
 def test_nearest_match_all_products(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 60)
     monkeypatch.setattr(nearest, "LEAF_ROWS", 16)
