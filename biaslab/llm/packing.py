@@ -2,7 +2,8 @@
 
 Best fit decreasing looks only at lengths, and a length is at most the capacity. So the plan is
 made from the histogram of lengths: all pieces of one length are placed together, and open bins
-with equal room are kept together as runs of bin numbers. A segment tree over the room left finds
+with equal room are kept together as runs of bin numbers. A bin that takes a piece is then the
+tightest, so it takes equal pieces until no more fit, before the next bin of its run gets any. A segment tree over the room left finds
 the tightest open bin in logarithmic time. The plan has a number of lines that depends on the
 capacity, not on the corpus. Pieces then look up their bin by their rank among equal lengths.
 """
@@ -152,26 +153,25 @@ class OpenBins:
 
 
 def best_fit_plan(counts: dict[int, int], capacity: int) -> pd.DataFrame:
-    """Lines (length, from_rank, first_bin, offset): from that rank on, pieces of that length go to
-    consecutive bins, each at the offset."""
+    """Lines (length, from_rank, first_bin, offset, each): from that rank on, pieces of that length go
+    to consecutive bins, `each` to a bin, the first of them at the offset."""
     bins, made, lines = OpenBins(capacity), 0, []
     for length in sorted(counts, reverse=True):
         rank, left = 0, counts[length]
         while left:
             room = bins.tightest(length)
+            # Fewer pieces than fill a bin all go to one.
+            each = min((room or capacity) // length, left)
             if room is None:
-                # New bins take one piece each unless pieces of this length can share a bin.
-                room, each = capacity, capacity // length
-                first, count = made, -(-left // each)
+                room, first, count = capacity, made, left // each
                 made += count
             else:
-                first, count = bins.take(room, left)
-            count = min(count, left)
-            lines.append((length, rank, first, capacity - room))
-            if room > length:
-                bins.put(room - length, first, count)
-            rank, left = rank + count, left - count
-    return pd.DataFrame(lines, columns=["length", "from_rank", "first_bin", "offset"])
+                first, count = bins.take(room, left // each)
+            lines.append((length, rank, first, capacity - room, each))
+            if room > each * length:
+                bins.put(room - each * length, first, count)
+            rank, left = rank + count * each, left - count * each
+    return pd.DataFrame(lines, columns=["length", "from_rank", "first_bin", "offset", "each"])
 
 
 def ranked(rows: DataFrame, group: str, total: int) -> DataFrame:
@@ -203,11 +203,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         lines = plan.value
         keys = lines["length"].to_numpy() * (1 << 44) + lines["from_rank"].to_numpy()
         order = np.argsort(keys)
-        keys, first, ranks, offset = keys[order], *(lines[c].to_numpy()[order] for c in ("first_bin", "from_rank", "offset"))
+        keys, first, ranks, offset, each = keys[order], *(lines[c].to_numpy()[order] for c in ("first_bin", "from_rank", "offset", "each"))
         for batch in batches:
             rank = batch.column("rank").to_numpy()
-            line = np.searchsorted(keys, batch.column("length").to_numpy() * (1 << 44) + rank, "right") - 1
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in schema), pa.array(first[line] + rank - ranks[line], pa.int64()), pa.array(offset[line], pa.int64())], [*(f.name for f in schema), "sequence_id", "offset"])
+            length = batch.column("length").to_numpy()
+            line = np.searchsorted(keys, length * (1 << 44) + rank, "right") - 1
+            further, turn = np.divmod(rank - ranks[line], each[line])
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in schema), pa.array(first[line] + further, pa.int64()), pa.array(offset[line] + turn * length, pa.int64())], [*(f.name for f in schema), "sequence_id", "offset"])
 
     return rows.mapInArrow(place, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), "sequence_id bigint, offset bigint"]))
 

@@ -91,6 +91,31 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack(packing.token_pieces(empty.select("doc_id", "text"), file)).count() == 0
 
 
+def test_plan_is_best_fit_for_many_equal_lengths():
+    def rooms_one_by_one(counts, capacity):
+        rooms = []
+        for length in sorted(counts, reverse=True):
+            for _ in range(counts[length]):
+                fitting = [(room, i) for i, room in enumerate(rooms) if room >= length]
+                if not fitting:
+                    rooms.append(capacity)
+                rooms[min(fitting)[1] if fitting else -1] -= length
+        return sorted(rooms)
+
+    drawn = [({int(n): int(RNG.integers(1, 60)) for n in RNG.integers(1, 101, 9)}, 100) for _ in range(30)]
+    for counts, capacity in [({1548: 2, 240: 2, 160: 3}, 2048), ({1548: 50, 240: 50, 160: 75}, 2048), *drawn]:
+        rooms, placed = {}, dict.fromkeys(counts, 0)
+        lines = packing.best_fit_plan(counts, capacity).to_dict("records")
+        for line, following in zip(lines, [*lines[1:], {"length": None}]):
+            end = following["from_rank"] if following["length"] == line["length"] else counts[line["length"]]
+            for n in range(end - line["from_rank"]):
+                at = line["first_bin"] + n // line["each"]
+                assert capacity - rooms.get(at, capacity) == line["offset"] + n % line["each"] * line["length"]
+                rooms[at] = rooms.get(at, capacity) - line["length"]
+                placed[line["length"]] += 1
+        assert placed == counts and sorted(rooms.values()) == rooms_one_by_one(counts, capacity)
+
+
 def test_base_scores_are_exact(docs, empty):
     from collections import Counter
 
