@@ -1,7 +1,7 @@
 """Fingerprints that tell how far two versions of a text are apart, by invertible Bloom lookup tables.
 
 A text's paragraphs are cut at sentence ends and into runs of at most eight words, and each run has a
-digest. A table adds every digest to one cell in each of three subtables: a count, and the exclusive
+digest. A run that comes again has another digest each time, so repeats count. A table adds every digest to one cell in each of three subtables: a count, and the exclusive
 or of digests and of their check sums. Subtracting two tables leaves the digests in which the texts
 differ. Cells with a single digest give it up, which takes it out of its two other cells, and so on,
 until nothing is left. If digests remain, the pair is tried again with a larger table.
@@ -23,8 +23,28 @@ STEPS = 6
 
 
 def digests(text: Column) -> Column:
-    """The distinct digests of a text's runs of words."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), lambda run: F.xxhash64(run)))
+    """The distinct digests of a text's runs of words, each taken with its occurrence number."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), lambda run: F.xxhash64(run))
+    # A lambda's variable is computed once, however often it is read.
+    return F.transform(F.array(found), lambda keys: F.when(F.size(F.array_distinct(keys)) == F.size(keys), keys).otherwise(_numbered(keys)))[0]
+
+
+def _numbered(keys: Column) -> Column:
+    """Every key mixed with how often it came before; first ones stay as they are."""
+
+    def all_of(ordered: Column, starts: Column) -> Column:
+        def group(start: Column, number: Column) -> Column:
+            size = F.coalesce(F.get(starts, number + 1), F.size(ordered)) - start
+            key = F.get(ordered, start)
+            return F.transform(F.sequence(F.lit(0), size - 1), lambda n: F.when(n == 0, key).otherwise(F.xxhash64(key, n)))
+
+        return F.flatten(F.transform(starts, group))
+
+    def with_starts(ordered: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1)))
+        return F.transform(F.array(starts), lambda starts: all_of(ordered, starts))[0]
+
+    return F.transform(F.array(F.sort_array(keys)), with_starts)[0]
 
 
 def fingerprint(keys: Column) -> Column:

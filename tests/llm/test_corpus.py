@@ -176,6 +176,15 @@ def test_fingerprints_tell_versions_apart(docs, empty):
     assert fingerprints.compared(empty).count() == 0
 
 
+def test_repeated_lines_count_in_fingerprints(spark):
+    line = "The same eight words stand on every line.\n"
+    texts = [prose(9000), line * 1000, line * 10, line * 1000]
+    out = {r["doc_id"]: r for r in fingerprints.compared(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert out[1]["fingerprint"] == out[3]["fingerprint"] != out[2]["fingerprint"]
+    assert 0.5 < out[1]["near_edited"] < 0.8
+    assert out[2]["near_next"] == pytest.approx(20 / 1010, abs=0.002)
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     page = '<body><nav><ul><li><a href="/">Home</a></ul></nav><article><h1>Big &amp; new</h1><p>First<br>line.<p>Second  one.</article><div class="comments"><p>Nice.</p></div><footer>(c)</footer>'
     frame = spark.createDataFrame([(page,), (None,), ("",), ("<p",)], "html string")
