@@ -8,8 +8,8 @@ every range answers the bigrams that fall into it. Counts of single words are ex
 the texts asks for the words it holds.
 
 A word's probability mixes the share of its bigram among its predecessor's with its own share of
-all words. The weights depend on how often the predecessor was seen and are chosen on one part of
-the texts, each word's own occurrence left out.
+all words. The weights depend on how often the predecessor was seen and are chosen on all texts
+learned from, each word's own occurrence left out.
 """
 
 from __future__ import annotations
@@ -209,14 +209,14 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
             goal, edges = goals[pairs]
             goal[edges[bucket] : edges[bucket + 1]] = np.frombuffer(own, goal.dtype)
         own, steps = counts[tokens.ids], np.where((counts[tokens.ids] > 0) & (counts[tokens.before] > 0), steps[at], 0).astype(np.uint8)
-        out = table.select(["part", flag, *(f.name for f in kept)])
+        out = table.select([flag, *(f.name for f in kept)])
         spans = [slice(a, a + n) for a, n in zip(tokens.starts.tolist(), tokens.lengths.tolist())]
         for name, values in (("n_tokens", tokens.lengths), ("own", [_small(own[x]) for x in spans]), ("steps", [_small(steps[x]) for x in spans])):
             out = out.append_column(name, pa.array(values))
         return out
 
     types = "".join(f", {f.name} {f.dataType.simpleString()}" for f in kept)
-    looked_up = saved(grouped.cogroup(answers.groupBy("part")).applyInArrow(look_up, f"part int, {flag} boolean{types}, n_tokens bigint, own binary, steps binary"))
+    looked_up = saved(grouped.cogroup(answers.groupBy("part")).applyInArrow(look_up, f"{flag} boolean{types}, n_tokens bigint, own binary, steps binary"))
 
     def counted(batch: pa.RecordBatch):
         """First positions of the texts; counts of each token and its predecessor, and of the pair."""
@@ -249,7 +249,7 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), *(pa.array(x) for x in gains.T)], ["class", *gain_names])
 
     gain_names = [f"gain{i}" for i in range(len(WEIGHTS))]
-    weighed = looked_up.where("part = 0").where(flag).select("n_tokens", "own", "steps").mapInArrow(weigh, "class int, " + ", ".join(f"{x} double" for x in gain_names))
+    weighed = looked_up.where(flag).select("n_tokens", "own", "steps").mapInArrow(weigh, "class int, " + ", ".join(f"{x} double" for x in gain_names))
     weights = np.zeros(CLASSES)
     for row in weighed.groupBy("class").agg(*[F.sum(x).alias(x) for x in gain_names]).collect():
         weights[row["class"]] = WEIGHTS[int(np.argmax([row[x] for x in gain_names]))]

@@ -151,6 +151,15 @@ def test_unseen_bigrams_stay_unseen_in_any_number_of_ranges(docs, monkeypatch):
     assert scores() == pytest.approx(whole) and len(sent) > 2
 
 
+def test_scores_do_not_depend_on_how_texts_are_dealt(docs, monkeypatch):
+    def scores():
+        return {r["doc_id"]: r["score"] for r in language_model.language_model_scores(docs, F.col("doc_id") % 2 == 1).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(exchange, "PART_BYTES", 3000)
+    assert scores() == pytest.approx(whole)
+
+
 def test_nearest_match_all_products(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 60)
     monkeypatch.setattr(nearest, "LEAF_ROWS", 16)
