@@ -5,7 +5,8 @@ each step up to its count. A lookup probes step after step until one is missing,
 back exactly or, rarely, too high. The filter has eight bits for each entry at any size. It lies in
 buckets of bigrams, and ranges of buckets are broadcast one after the other, each of bounded size;
 every range answers the bigrams that fall into it. Counts of single words are exact: each part of
-the texts asks for the words it holds.
+the texts asks for the words it holds. Texts are written once as numbers of their words, so that no
+later step reads or moves the texts themselves.
 
 A word's probability mixes the share of its bigram among its predecessor's with its own share of
 all words. The weights depend on how often the predecessor was seen and are chosen on all texts
@@ -16,9 +17,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from biaslab.llm.exchange import bucket_edges, dealt, packed, unpacked
+from biaslab.llm.exchange import PART_BYTES, bucket_edges, dealt, packed, unpacked
 from biaslab.llm.names import mixed, word_names
 from biaslab.llm.tables import id_remainder, read, saved
 
@@ -31,25 +33,29 @@ STEPS = np.ceil(BASE ** np.arange(100)).astype(np.float64)
 WEIGHTS = np.array([0.0, 0.001, 0.003, 0.01, 0.03, 0.07, 0.15, 0.3, 0.5, 0.7, 0.9])
 CLASSES = 48
 LOOKUPS = 1 << 18
-DOCS = 500
+DOCS = 32
 
 
 class Tokens:
     """Words of some texts, each text closed by one end: `names` of distinct words (sorted), `ids`
     into them, and the first position of each text."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, names: np.ndarray, ids: np.ndarray, lengths: np.ndarray):
+        self.names, self.ids, self.lengths = names, ids, lengths
+        self.starts = np.cumsum(lengths) - lengths
+        self.before = np.empty_like(ids)
+        self.before[1:] = ids[:-1]
+        self.before[self.starts] = np.searchsorted(names, END)
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> Tokens:
         words, counts = word_names(texts)
-        self.lengths = counts + 1
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        names = np.full(self.lengths.sum(), END)
+        lengths = counts + 1
+        names = np.full(lengths.sum(), END)
         inside = np.ones(len(names), bool)
-        inside[self.starts + counts] = False
+        inside[np.cumsum(lengths) - 1] = False
         names[inside] = words
-        self.names, self.ids = np.unique(names, return_inverse=True)
-        self.before = np.empty_like(self.ids)
-        self.before[1:] = self.ids[:-1]
-        self.before[self.starts] = np.searchsorted(self.names, END)
+        return cls(*np.unique(names, return_inverse=True), lengths)
 
     def pairs(self) -> np.ndarray:
         return mixed(mixed(self.names[self.before]) * np.uint64(3) + self.names[self.ids])
@@ -133,26 +139,58 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
     rows, names, bits = dealt(docs)
     flag = f"c{names.index('learned from')}"
     kept = [f for f in rows.schema if f.name not in ("part", "data", flag)]
+    carried = [*(f.name for f in kept), flag]
+
+    def slices(batches):
+        return (batch.slice(i, DOCS) for batch in batches for i in range(0, batch.num_rows, DOCS))
 
-    def ask(table: pa.Table) -> pa.Table:
-        tokens = Tokens(_texts(table))
-        learned = np.repeat(table.column(flag).to_numpy(), tokens.lengths)
-        part, out = table.column("part")[0].as_py(), []
-        for pairs, (found, at) in enumerate([(tokens.names, tokens.ids), np.unique(tokens.pairs(), return_inverse=True)]):
-            counts = np.bincount(at[learned], minlength=len(found)).astype(np.uint32)
-            edges = bucket_edges(found, bits)
-            for b in np.flatnonzero(np.diff(edges)).tolist():
-                own = slice(edges[b], edges[b + 1])
-                out.append((bool(pairs), b, part, int(edges[b + 1] - edges[b]), _small(packed(found[own])), _small(counts[own])))
-        kinds = (pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
-        return pa.table([pa.array(x, k) for x, k in zip(zip(*out), kinds)], ["pairs", "bucket", "part", "size", "names", "counts"])
-
-    def names_of(table) -> list[np.ndarray]:
-        return [unpacked(_whole(x, 8 * n)) for x, n in zip(table.column("names").to_pylist(), table.column("size").to_pylist())]
+    def part_of(held: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
+        tokens = Tokens.of([x for some in held for x in _texts(some)])
+        columns = {"part": pa.array([number], pa.int64()), "kinds": pa.array([len(tokens.names)], pa.int64()), "tokens": pa.array([len(tokens.ids)], pa.int64())}
+        for name, data in (("names", packed(tokens.names)), ("ids", tokens.ids.astype(np.uint32))):
+            columns[name] = pa.array([_small(data)], pa.binary())
+        for name, values in (("lengths", pa.array(tokens.lengths)), *((c, pa.concat_arrays([some.column(c) for some in held])) for c in carried)):
+            columns[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+
+    def cut(batches):
+        number, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for some in slices(batches):
+            held.append(some)
+            size += sum(map(len, _texts(some)))
+            if size > PART_BYTES:
+                yield part_of(held, number)
+                number, held, size = number + 1, [], 0
+        if held:
+            yield part_of(held, number)
+
+    def parts_in(table):
+        """(part, its tokens, whether each token is learned from) of some written parts."""
+        for row in table.select(["part", "kinds", "tokens", "names", "ids", "lengths", flag]).to_pylist():
+            names = unpacked(_whole(row["names"], 8 * row["kinds"]))
+            ids = np.frombuffer(_whole(row["ids"], 4 * row["tokens"]), np.uint32).astype(np.int64)
+            tokens = Tokens(names, ids, np.array(row["lengths"], np.int64))
+            yield row["part"], tokens, np.repeat(np.array(row[flag], bool), tokens.lengths)
+
+    def sent(part: int, names: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        edges = bucket_edges(names, bits)
+        full = np.flatnonzero(np.diff(edges))
+        own = [slice(edges[b], edges[b + 1]) for b in full]
+        return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([part] * len(full), pa.int64()), pa.array(np.diff(edges)[full], pa.int32()), pa.array([_small(packed(names[x])) for x in own], pa.binary()), pa.array([_small(counts[x].astype(np.uint32)) for x in own], pa.binary())], ["bucket", "part", "size", "names", "counts"])
+
+    def ask(batches):
+        for batch in batches:
+            for part, tokens, learned in parts_in(batch):
+                yield sent(part, tokens.names, np.bincount(tokens.ids[learned], minlength=len(tokens.names)))
+
+    def send_pairs(batches):
+        for batch in batches:
+            for part, tokens, learned in parts_in(batch):
+                yield sent(part, *np.unique(tokens.pairs()[learned], return_counts=True))
 
     def summed(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
         """The lists of names, the distinct names, the places of all among them, and their counts."""
-        lists = names_of(table)
+        lists = [unpacked(_whole(x, 8 * n)) for x, n in zip(table.column("names").to_pylist(), table.column("size").to_pylist())]
         counts = [np.frombuffer(_whole(x, 4 * n), np.uint32) for x, n in zip(table.column("counts").to_pylist(), table.column("size").to_pylist())]
         found, at = np.unique(np.concatenate(lists), return_inverse=True)
         return lists, found, at, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
@@ -161,24 +199,26 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
         lists, _, at, sums = summed(table)
         replies = np.split(sums[at], np.cumsum([len(x) for x in lists])[:-1])
         n = len(lists)
-        return pa.table({"pairs": table.column("pairs"), "part": table.column("part"), "bucket": table.column("bucket"), "counts": pa.array([x.tobytes() for x in replies], pa.binary()), "words": pa.array([int(sums.sum())] * n), "kinds": pa.array([int((sums > 0).sum())] * n)})
+        return pa.table({"part": table.column("part"), "pairs": pa.array([False] * n), "bucket": table.column("bucket"), "counts": pa.array([x.tobytes() for x in replies], pa.binary()), "words": pa.array([int(sums.sum())] * n), "kinds": pa.array([int((sums > 0).sum())] * n)})
 
     def build(table: pa.Table) -> pa.Table:
         _, found, _, sums = summed(table)
-        return pa.table({"bucket": table.column("bucket")[:1], "bits": pa.array([filter_bucket(found[sums > 0], sums[sums > 0])], pa.binary())})
+        return pa.table({"bucket": table.column("bucket")[:1], "bits": pa.array([filter_bucket(found, sums)], pa.binary())})
 
     spark = docs.sparkSession
-    grouped = rows.groupBy("part")
-    asked = saved(grouped.applyInArrow(ask, "pairs boolean, bucket int, part int, size int, names binary, counts binary"))
-    replies = saved(asked.where("not pairs").groupBy("bucket").applyInArrow(answer, "pairs boolean, part int, bucket int, counts binary, words bigint, kinds bigint"))
+    lists = "".join(f", {c} array<{rows.schema[c].dataType.simpleString()}>" for c in carried)
+    parts = saved(rows.select("data", *carried).mapInArrow(cut, "part bigint, kinds bigint, tokens bigint, names binary, ids binary, lengths array<bigint>" + lists))
+    coded = parts.select("part", "kinds", "tokens", "names", "ids", "lengths", flag)
+    asked = "bucket int, part bigint, size int, names binary, counts binary"
+    replies = saved(coded.mapInArrow(ask, asked).groupBy("bucket").applyInArrow(answer, "part bigint, pairs boolean, bucket int, counts binary, words bigint, kinds bigint"))
     sizes = replies.groupBy("bucket").agg(F.first("words").alias("words"), F.first("kinds").alias("kinds")).agg(F.sum("words"), F.sum("kinds")).first()
     words, kinds = sizes[0] or 0, sizes[1] or 0
     answers = replies.select("part", "pairs", "bucket", "counts")
-    filters = saved(asked.where("pairs").groupBy("bucket").applyInArrow(build, "bucket int, bits binary"))
+    filters = saved(coded.mapInArrow(send_pairs, asked).groupBy("bucket").applyInArrow(build, "bucket int, bits binary"))
     held = {r[0]: r[1] for r in filters.select("bucket", F.octet_length("bits")).collect()}
 
     def found_in(buckets: list[int]) -> DataFrame:
-        """The steps of all bigrams in a range of buckets, for each part that asked."""
+        """For each part the steps of its distinct bigrams in a range of buckets, in order."""
         among = F.col("bucket").between(buckets[0], buckets[-1])
         data = b"".join(r["bits"] for r in sorted(filters.where(among).collect()))
         shared = spark.sparkContext.broadcast((buckets, [held[b] for b in buckets], data, bits))
@@ -186,13 +226,14 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
         def find(batches):
             some = CountFilter(*shared.value)
             for batch in batches:
-                lists = names_of(batch)
-                names = np.concatenate([np.empty(0, np.uint64), *lists])
-                steps = np.concatenate([np.empty(0, np.uint8), *(some.steps(names[i : i + LOOKUPS]) for i in range(0, len(names), LOOKUPS))])
-                ends = np.cumsum([0, *map(len, lists)])
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("part", "pairs", "bucket")), pa.array([steps[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["part", "pairs", "bucket", "counts"])
-
-        out = saved(asked.where("pairs").where(among).mapInArrow(find, "part int, pairs boolean, bucket int, counts binary"))
+                for part, tokens, _ in parts_in(batch):
+                    names = tokens.pairs()
+                    bucket = names >> some.shift
+                    names = np.unique(names[(bucket >= buckets[0]) & (bucket <= buckets[-1])])
+                    steps = b"".join(some.steps(names[i : i + LOOKUPS]).tobytes() for i in range(0, len(names), LOOKUPS))
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([True]), pa.array([buckets[0]], pa.int32()), pa.array([steps], pa.binary())], ["part", "pairs", "bucket", "counts"])
+
+        out = saved(coded.mapInArrow(find, "part bigint, pairs boolean, bucket int, counts binary"))
         shared.unpersist()
         return out
 
@@ -201,22 +242,23 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
 
     def look_up(table: pa.Table, answers: pa.Table) -> pa.Table:
         """For each text the counts of its words and the steps of its bigrams."""
-        tokens = Tokens(_texts(table))
+        _, tokens, _ = next(parts_in(table))
         found, at = np.unique(tokens.pairs(), return_inverse=True)
         counts, steps = np.zeros(len(tokens.names), np.int64), np.zeros(len(found), np.uint8)
         goals = [(counts, bucket_edges(tokens.names, bits)), (steps, bucket_edges(found, bits))]
         for pairs, bucket, own in zip(*(answers.column(c).to_pylist() for c in ("pairs", "bucket", "counts"))):
             goal, edges = goals[pairs]
-            goal[edges[bucket] : edges[bucket + 1]] = np.frombuffer(own, goal.dtype)
+            own = np.frombuffer(own, goal.dtype)
+            goal[edges[bucket] : edges[bucket] + len(own)] = own
         own, steps = counts[tokens.ids], np.where((counts[tokens.ids] > 0) & (counts[tokens.before] > 0), steps[at], 0).astype(np.uint8)
-        out = table.select([flag, *(f.name for f in kept)])
+        out = pa.table({c: table.column(c).combine_chunks().flatten() for c in carried})
         spans = [slice(a, a + n) for a, n in zip(tokens.starts.tolist(), tokens.lengths.tolist())]
         for name, values in (("n_tokens", tokens.lengths), ("own", [_small(own[x]) for x in spans]), ("steps", [_small(steps[x]) for x in spans])):
             out = out.append_column(name, pa.array(values))
         return out
 
-    types = "".join(f", {f.name} {f.dataType.simpleString()}" for f in kept)
-    looked_up = saved(grouped.cogroup(answers.groupBy("part")).applyInArrow(look_up, f"{flag} boolean{types}, n_tokens bigint, own binary, steps binary"))
+    types = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in kept)
+    looked_up = saved(parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(look_up, f"{types}{flag} boolean, n_tokens bigint, own binary, steps binary"))
 
     def counted(batch: pa.RecordBatch):
         """First positions of the texts; counts of each token and its predecessor, and of the pair."""
@@ -229,9 +271,6 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
         before[starts] = own[starts + lengths - 1]
         return starts, own, before, np.r_[0, STEPS][steps]
 
-    def slices(batches):
-        return (batch.slice(i, DOCS) for batch in batches for i in range(0, batch.num_rows, DOCS))
-
     def share(counts):
         return (counts + 0.5) / (words + 0.5 * (kinds + 1))
 

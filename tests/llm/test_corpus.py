@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from biaslab.llm import fingerprints, language_model, mixing, nearest, packing, pages, quality, repeats, simhash, toxicity
+from biaslab.llm import exchange, fingerprints, language_model, mixing, nearest, packing, pages, quality, repeats, simhash, toxicity
 
 RNG = np.random.default_rng(5)
 WORDS = ["".join(RNG.choice(list("abcdefghij"), 6)) for _ in range(300)]
@@ -152,12 +152,12 @@ def test_unseen_bigrams_stay_unseen_in_any_number_of_ranges(docs, monkeypatch):
 
 
 def test_scores_do_not_depend_on_how_texts_are_dealt(docs, monkeypatch):
-    def scores():
-        return {r["doc_id"]: r["score"] for r in language_model.language_model_scores(docs, F.col("doc_id") % 2 == 1).collect()}
+    def scores(rows):
+        return {r["doc_id"]: r["score"] for r in language_model.language_model_scores(rows, F.col("doc_id") % 2 == 1).collect()}
 
-    whole = scores()
+    whole = scores(docs.coalesce(1))
     monkeypatch.setattr(exchange, "PART_BYTES", 3000)
-    assert scores() == pytest.approx(whole)
+    assert scores(docs.repartition(6)) == pytest.approx(whole)
 
 
 def test_nearest_match_all_products(spark, monkeypatch):
