@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from biaslab.llm.exchange import PART_BYTES, bucket_edges, dealt, packed, unpacked
+from biaslab.llm.exchange import PART_BYTES, bucket_edges, dealt
 from biaslab.llm.names import mixed, word_names
 from biaslab.llm.tables import id_remainder, read, saved
 
@@ -118,12 +118,15 @@ class CountFilter:
         return out
 
 
-def _small(numbers: np.ndarray | bytes) -> bytes:
-    return pa.compress(numbers if isinstance(numbers, bytes) else numbers.tobytes(), "zstd", asbytes=True)
+def _small(numbers: np.ndarray) -> bytes:
+    """The numbers as compressed byte planes."""
+    return pa.compress(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def _whole(data: bytes, size: int) -> bytes:
-    return pa.decompress(data, size, "zstd", asbytes=True)
+def _whole(data: bytes, count: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * count, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, count).T).view(kind).ravel()
 
 
 def language_model_scores(docs: DataFrame, learn) -> DataFrame:
@@ -147,7 +150,7 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
     def part_of(held: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
         tokens = Tokens.of([x for some in held for x in _texts(some)])
         columns = {"part": pa.array([number], pa.int64()), "kinds": pa.array([len(tokens.names)], pa.int64()), "tokens": pa.array([len(tokens.ids)], pa.int64())}
-        for name, data in (("names", packed(tokens.names)), ("ids", tokens.ids.astype(np.uint32))):
+        for name, data in (("names", tokens.names), ("ids", tokens.ids.astype(np.uint32))):
             columns[name] = pa.array([_small(data)], pa.binary())
         for name, values in (("lengths", pa.array(tokens.lengths)), *((c, pa.concat_arrays([some.column(c) for some in held])) for c in carried)):
             columns[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -167,8 +170,8 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
     def parts_in(table):
         """(part, its tokens, whether each token is learned from) of some written parts."""
         for row in table.select(["part", "kinds", "tokens", "names", "ids", "lengths", flag]).to_pylist():
-            names = unpacked(_whole(row["names"], 8 * row["kinds"]))
-            ids = np.frombuffer(_whole(row["ids"], 4 * row["tokens"]), np.uint32).astype(np.int64)
+            names = _whole(row["names"], row["kinds"], np.uint64)
+            ids = _whole(row["ids"], row["tokens"], np.uint32).astype(np.int64)
             tokens = Tokens(names, ids, np.array(row["lengths"], np.int64))
             yield row["part"], tokens, np.repeat(np.array(row[flag], bool), tokens.lengths)
 
@@ -176,7 +179,7 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
         edges = bucket_edges(names, bits)
         full = np.flatnonzero(np.diff(edges))
         own = [slice(edges[b], edges[b + 1]) for b in full]
-        return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([part] * len(full), pa.int64()), pa.array(np.diff(edges)[full], pa.int32()), pa.array([_small(packed(names[x])) for x in own], pa.binary()), pa.array([_small(counts[x].astype(np.uint32)) for x in own], pa.binary())], ["bucket", "part", "size", "names", "counts"])
+        return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([part] * len(full), pa.int64()), pa.array(np.diff(edges)[full], pa.int32()), pa.array([_small(names[x]) for x in own], pa.binary()), pa.array([_small(counts[x].astype(np.uint32)) for x in own], pa.binary())], ["bucket", "part", "size", "names", "counts"])
 
     def ask(batches):
         for batch in batches:
@@ -190,8 +193,8 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
 
     def summed(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
         """The lists of names, the distinct names, the places of all among them, and their counts."""
-        lists = [unpacked(_whole(x, 8 * n)) for x, n in zip(table.column("names").to_pylist(), table.column("size").to_pylist())]
-        counts = [np.frombuffer(_whole(x, 4 * n), np.uint32) for x, n in zip(table.column("counts").to_pylist(), table.column("size").to_pylist())]
+        lists = [_whole(x, n, np.uint64) for x, n in zip(table.column("names").to_pylist(), table.column("size").to_pylist())]
+        counts = [_whole(x, n, np.uint32) for x, n in zip(table.column("counts").to_pylist(), table.column("size").to_pylist())]
         found, at = np.unique(np.concatenate(lists), return_inverse=True)
         return lists, found, at, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
@@ -199,7 +202,7 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
         lists, _, at, sums = summed(table)
         replies = np.split(sums[at], np.cumsum([len(x) for x in lists])[:-1])
         n = len(lists)
-        return pa.table({"part": table.column("part"), "pairs": pa.array([False] * n), "bucket": table.column("bucket"), "counts": pa.array([x.tobytes() for x in replies], pa.binary()), "words": pa.array([int(sums.sum())] * n), "kinds": pa.array([int((sums > 0).sum())] * n)})
+        return pa.table({"part": table.column("part"), "pairs": pa.array([False] * n), "bucket": table.column("bucket"), "size": table.column("size"), "counts": pa.array([_small(x) for x in replies], pa.binary()), "words": pa.array([int(sums.sum())] * n), "kinds": pa.array([int((sums > 0).sum())] * n)})
 
     def build(table: pa.Table) -> pa.Table:
         _, found, _, sums = summed(table)
@@ -210,10 +213,10 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
     parts = saved(rows.select("data", *carried).mapInArrow(cut, "part bigint, kinds bigint, tokens bigint, names binary, ids binary, lengths array<bigint>" + lists))
     coded = parts.select("part", "kinds", "tokens", "names", "ids", "lengths", flag)
     asked = "bucket int, part bigint, size int, names binary, counts binary"
-    replies = saved(coded.mapInArrow(ask, asked).groupBy("bucket").applyInArrow(answer, "part bigint, pairs boolean, bucket int, counts binary, words bigint, kinds bigint"))
+    replies = saved(coded.mapInArrow(ask, asked).groupBy("bucket").applyInArrow(answer, "part bigint, pairs boolean, bucket int, size int, counts binary, words bigint, kinds bigint"))
     sizes = replies.groupBy("bucket").agg(F.first("words").alias("words"), F.first("kinds").alias("kinds")).agg(F.sum("words"), F.sum("kinds")).first()
     words, kinds = sizes[0] or 0, sizes[1] or 0
-    answers = replies.select("part", "pairs", "bucket", "counts")
+    answers = replies.select("part", "pairs", "bucket", "size", "counts")
     filters = saved(coded.mapInArrow(send_pairs, asked).groupBy("bucket").applyInArrow(build, "bucket int, bits binary"))
     held = {r[0]: r[1] for r in filters.select("bucket", F.octet_length("bits")).collect()}
 
@@ -230,10 +233,10 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
                     names = tokens.pairs()
                     bucket = names >> some.shift
                     names = np.unique(names[(bucket >= buckets[0]) & (bucket <= buckets[-1])])
-                    steps = b"".join(some.steps(names[i : i + LOOKUPS]).tobytes() for i in range(0, len(names), LOOKUPS))
-                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([True]), pa.array([buckets[0]], pa.int32()), pa.array([steps], pa.binary())], ["part", "pairs", "bucket", "counts"])
+                    steps = np.concatenate([np.empty(0, np.uint8), *(some.steps(names[i : i + LOOKUPS]) for i in range(0, len(names), LOOKUPS))])
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([True]), pa.array([buckets[0]], pa.int32()), pa.array([len(steps)], pa.int32()), pa.array([_small(steps)], pa.binary())], ["part", "pairs", "bucket", "size", "counts"])
 
-        out = saved(coded.mapInArrow(find, "part bigint, pairs boolean, bucket int, counts binary"))
+        out = saved(coded.mapInArrow(find, "part bigint, pairs boolean, bucket int, size int, counts binary"))
         shared.unpersist()
         return out
 
@@ -246,10 +249,9 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
         found, at = np.unique(tokens.pairs(), return_inverse=True)
         counts, steps = np.zeros(len(tokens.names), np.int64), np.zeros(len(found), np.uint8)
         goals = [(counts, bucket_edges(tokens.names, bits)), (steps, bucket_edges(found, bits))]
-        for pairs, bucket, own in zip(*(answers.column(c).to_pylist() for c in ("pairs", "bucket", "counts"))):
+        for pairs, bucket, size, own in zip(*(answers.column(c).to_pylist() for c in ("pairs", "bucket", "size", "counts"))):
             goal, edges = goals[pairs]
-            own = np.frombuffer(own, goal.dtype)
-            goal[edges[bucket] : edges[bucket] + len(own)] = own
+            goal[edges[bucket] : edges[bucket] + size] = _whole(own, size, goal.dtype)
         own, steps = counts[tokens.ids], np.where((counts[tokens.ids] > 0) & (counts[tokens.before] > 0), steps[at], 0).astype(np.uint8)
         out = pa.table({c: table.column(c).combine_chunks().flatten() for c in carried})
         spans = [slice(a, a + n) for a, n in zip(tokens.starts.tolist(), tokens.lengths.tolist())]
@@ -263,8 +265,8 @@ def language_model_scores(docs: DataFrame, learn) -> DataFrame:
     def counted(batch: pa.RecordBatch):
         """First positions of the texts; counts of each token and its predecessor, and of the pair."""
         lengths = batch.column("n_tokens").to_numpy()
-        own = np.concatenate([np.frombuffer(_whole(x, 8 * n), np.int64) for x, n in zip(batch.column("own").to_pylist(), lengths.tolist())])
-        steps = np.concatenate([np.frombuffer(_whole(x, n), np.uint8) for x, n in zip(batch.column("steps").to_pylist(), lengths.tolist())])
+        own = np.concatenate([_whole(x, n, np.int64) for x, n in zip(batch.column("own").to_pylist(), lengths.tolist())])
+        steps = np.concatenate([_whole(x, n, np.uint8) for x, n in zip(batch.column("steps").to_pylist(), lengths.tolist())])
         starts = np.cumsum(lengths) - lengths
         before = np.roll(own, 1)
         # A text's first word follows an end, and its last token is one.
