@@ -14,6 +14,7 @@ from biaslab.llm.tables import neutral, read, saved
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Words in a run, a power of two.
 RUN = 8
 MIN_WORDS = 20
@@ -72,7 +73,10 @@ def _repeated_run_words(rows: DataFrame, words: str, out: str) -> DataFrame:
         lambda seen, at: F.struct((seen["n"] + at + RUN - F.greatest(seen["end"], at)).alias("n"), (at + RUN).alias("end")),
         lambda seen: seen["n"],
     )
-    return rows.withColumn(out, F.coalesce(covered, F.lit(0)).cast("long")).drop("_names", "_runs")
+    # Spark moves no filter below a column that is not deterministic. A filter on the results would
+    # otherwise hold a copy of every step for each time that a later step names it.
+    anywhere = F.spark_partition_id() >= 0
+    return rows.withColumn(out, F.when(anywhere, F.coalesce(covered, F.lit(0)).cast("long"))).drop("_runs")
 
 
 def text_statistics(docs: DataFrame, column: str = "text") -> DataFrame:
@@ -109,9 +113,9 @@ def frequent_lines(lines: DataFrame, least: int = LINE_DOCUMENTS, share: float =
     return saved(found.where(F.col("documents") > F.col("all") * share).select("host", "line", "documents"))
 
 
-def judged(docs: DataFrame, host: str = "source", column: str = "text", least: int = LINE_DOCUMENTS, share: float = LINE_SHARE) -> DataFrame:
-    """`docs` with a struct `quality` of its statistics, the text without its host's frequent
-    lines (`rest`), and the verdicts `base_failed` and `kept`.
+def judged(docs: DataFrame, host: str = "source", column: str = "text", least: int = LINE_DOCUMENTS, share: float = LINE_SHARE, rest: bool = True) -> DataFrame:
+    """`docs` with a struct `quality` of its statistics, the verdicts `base_failed` and `kept`, and
+    `rest`, the text without its host's frequent lines. Without `rest` no text has to move.
 
     base_failed: under 20 words, or over 30% of them in repeated runs. kept: not so, and the
     removal of frequent lines leaves half of the words. Null and empty texts fail.
@@ -130,16 +134,14 @@ def judged(docs: DataFrame, host: str = "source", column: str = "text", least: i
     rows = rows.join(lost, (F.col("name") == F.col("key")) & F.col(at[host]).eqNullSafe(F.col("of")), "left")
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("lines", _line_name(line))), "\n")
-    quality = F.struct(
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", F.when(F.col("lines").isNull(), text).otherwise(rest).alias("rest"),
-        failed.alias("base_failed"), (~failed & (left >= LEFT_SHARE * F.col("n_words"))).alias("kept"),
-    )
-    return rows.withColumn("quality", quality).select(*[F.col(c).alias(name) for name, c in at.items()], "quality")
+    fields = [*STATISTICS, failed.alias("base_failed"), (~failed & (left >= LEFT_SHARE * F.col("n_words"))).alias("kept")]
+    if rest:
+        stay = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("lines", _line_name(line)))
+        fields.append(F.when(F.col("lines").isNull(), text).otherwise(F.array_join(stay, "\n")).alias("rest"))
+    return rows.withColumn("quality", F.struct(*fields)).select(*[F.col(c).alias(name) for name, c in at.items()], "quality")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics and the verdict of every document."""
-    out = judged(read(spark, data_dir, "documents").select("doc_id", "text", "source"))
-    fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return out.select("doc_id", *[f"quality.{f}" for f in fields])
+    out = judged(read(spark, data_dir, "documents").select("doc_id", "text", "source"), rest=False)
+    return out.select("doc_id", "quality.*")
