@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from biaslab.plans.workspace import written
+from biaslab.workspace import written
 
 # Penalties of the final model: movie effect, then user effect.
 MOVIE_LAMBDA = 2.3

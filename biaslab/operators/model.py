@@ -22,7 +22,7 @@ from biaslab.operators import curves as CV
 from biaslab.operators import effects as E
 from biaslab.operators import genres as G
 from biaslab.operators.profile import AS_OF_YEAR
-from biaslab.plans.workspace import Workspace
+from biaslab.workspace import Workspace
 
 STAGES = ["mu", "movie", "user", "rate_points", "k_rate", "rate", "date_points", "k_date", "date", "genres"]
 

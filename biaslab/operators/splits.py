@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from biaslab.functions import columns as C
 from biaslab.operators.quota import mark_lowest
-from biaslab.plans.workspace import written
+from biaslab.workspace import written
 
 HOLDOUT_SEED = "1"
 INNER_SEED = "2023"

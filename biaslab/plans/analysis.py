@@ -17,7 +17,7 @@ from biaslab.operators import clean as CL
 from biaslab.operators import effects as E
 from biaslab.operators import splits as S
 from biaslab.operators.model import AdditiveFit
-from biaslab.plans.workspace import Workspace, input_signature, written
+from biaslab.workspace import Workspace, input_signature, written
 from biaslab.session import configure
 from biaslab.sources import tables
 

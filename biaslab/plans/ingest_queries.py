@@ -7,23 +7,35 @@ from pyspark.sql import functions as F
 
 from biaslab.plans import base_sql as B
 from biaslab.plans.analysis import analysis_for, input_paths
-from biaslab.plans.workspace import Workspace, add_new_rows, input_signature, update_table
+from biaslab.workspace import Workspace, add_new_rows, input_signature, update_table
 from biaslab.sources import lines as L
 from biaslab.sources import tables
 
 
 def load_lines(spark: SparkSession, folder: str, parsed: DataFrame) -> DataFrame:
-    """Adds parsed lines to the tables `valid` and `quarantined` in `folder`, each line once, and
-    returns both together."""
-    keys = ["source_file", "line_no"]
-    valid = add_new_rows(spark, f"{folder}/valid", parsed.where("reason is null").drop("reason"), keys)
-    bad = add_new_rows(spark, f"{folder}/quarantined", parsed.where("reason is not null").select(*keys, "reason"), keys)
-    return valid.unionByName(bad, allowMissingColumns=True).select(*parsed.columns)
+    """Adds parsed lines to the table in `folder`, each line once, and returns all of them.
+
+    Typed rows and quarantined ones are parsed and written in one pass, to folders of their own."""
+    rows = parsed.withColumn("quarantined", F.col("reason").isNotNull())
+    return add_new_rows(spark, folder, rows, ["source_file", "line_no"], ["quarantined"]).select(*parsed.columns)
+
+
+def import_text_files(spark: SparkSession, ratings: str, movies: str, folder: str) -> DataFrame:
+    """One typed table from folders (or files) of '::' rating and catalog lines.
+
+    Every valid rating line gets the valid catalog line of its movie; without one, name, year and
+    genres are null. Typed and quarantined lines are kept in `folder` as tables; importing the
+    same files again adds nothing."""
+    rated = load_lines(spark, f"{folder}/ratings", L.parse_rating_lines(L.read_text_lines(spark, ratings), keep_line=True))
+    listed = load_lines(spark, f"{folder}/movies", L.parse_movie_lines(L.read_text_lines(spark, movies)))
+    listed = listed.where("reason is null").select("movie_id", "name", "year", "genres")
+    rated = rated.where("reason is null").select("user_id", "movie_id", "rating", "ts")
+    return rated.join(listed, "movie_id", "left").select(*rated.columns, "name", "year", "genres")
 
 
 def load_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ratings of every delivered line, with the quarantine reason of bad lines."""
-    folder = Workspace.for_inputs(spark, [tables.table_path(data_dir, "rating_lines")], "ratings-loaded").root
+    """Typed ratings of every line delivered so far, with the quarantine reason of bad lines."""
+    folder = Workspace.for_table(spark, tables.table_path(data_dir, "rating_lines"), "ratings-loaded").root
     return load_lines(spark, folder, L.parse_rating_lines(tables.read_rating_lines(spark, data_dir)))
 
 
@@ -62,8 +74,8 @@ FROM RL"""
 
 
 def load_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed catalog rows of every delivered line, with the quarantine reason of bad lines."""
-    folder = Workspace.for_inputs(spark, [tables.table_path(data_dir, "movie_lines")], "movies-loaded").root
+    """Typed catalog rows of every line delivered so far, with the quarantine reason of bad lines."""
+    folder = Workspace.for_table(spark, tables.table_path(data_dir, "movie_lines"), "movies-loaded").root
     return load_lines(spark, folder, L.parse_movie_lines(tables.read_movie_lines(spark, data_dir)))
 
 
@@ -100,7 +112,7 @@ def merge_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     a = analysis_for(spark, data_dir)
     parsed = L.parse_rating_lines(tables.read_rating_lines(spark, data_dir))
     lines = tables.table_path(data_dir, "rating_lines")
-    folder = Workspace.for_inputs(spark, [*input_paths(data_dir), lines], "log").root
+    folder = Workspace.for_table(spark, lines, "log", input_paths(data_dir)).root
     return update_table(spark, folder, input_signature(spark, [lines]), lambda: a.clean, lambda log: L.merge_rating_lines(log, parsed))
 
 
@@ -117,7 +129,7 @@ def merge_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with valid delivered catalog lines upserted by movie_id."""
     parsed = L.parse_movie_lines(tables.read_movie_lines(spark, data_dir))
     lines = tables.table_path(data_dir, "movie_lines")
-    folder = Workspace.for_inputs(spark, [tables.table_path(data_dir, "movies"), lines], "catalog").root
+    folder = Workspace.for_table(spark, lines, "catalog", [tables.table_path(data_dir, "movies")]).root
     movies = lambda: tables.read_movies(spark, data_dir)
     return update_table(spark, folder, input_signature(spark, [lines]), movies, lambda now: L.merge_movie_lines(now, parsed))
 

@@ -16,7 +16,7 @@ from biaslab.operators import effects as E
 from biaslab.operators import genres as G
 from biaslab.operators import profile as PR
 from biaslab.plans.analysis import analysis_for
-from biaslab.plans.workspace import Workspace
+from biaslab.workspace import Workspace
 
 CURVE_METHODS = ["linear", "loess", "knn"]
 

@@ -26,9 +26,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """source_file, line_no, line of delivered text files: one file, or a folder with distinct names.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block after
-    the lines of all earlier blocks, so only one row per block is ever ordered.
+    the lines of all earlier blocks, so only one row per block is ever ordered. Only a line feed
+    ends a line.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
     )
@@ -123,6 +124,14 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def latest_lines(parsed_lines: DataFrame) -> DataFrame:
+    """The valid delivered ratings, one per user and movie: the greatest ts wins, then the last line."""
+    latest = parsed_lines.where(F.col("reason").isNull()).groupBy("user_id", "movie_id").agg(
+        F.max(F.struct("ts", "source_file", "line_no", "rating")).alias("w")
+    )
+    return latest.select("user_id", "movie_id", "w.rating", "w.ts")
+
+
 def merge_rating_lines(clean: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     """Upsert valid delivered ratings into the clean log, latest per (user_id, movie_id).
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biaslab.plans.workspace import Workspace
+from biaslab.workspace import Workspace
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:

@@ -32,6 +32,14 @@ class Workspace:
         sig = input_signature(spark, paths)
         return cls(spark, f"{stage_root(spark)}/biaslab/{label}-{sig}")
 
+    @classmethod
+    def for_table(cls, spark: SparkSession, path: str, label: str, base: Sequence[str] = ()) -> "Workspace":
+        """The workspace of what is gathered from the table at `path` over all its contents, now and
+        later. It starts anew when the tables in `base` change."""
+        place = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
+        start = f"-{input_signature(spark, base)}" if base else ""
+        return cls(spark, f"{stage_root(spark)}/biaslab/{label}-{place}{start}")
+
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Workspace":
         """A new, empty workspace of its own."""
@@ -90,19 +98,25 @@ def written(df: DataFrame) -> DataFrame:
     return Workspace.fresh(df.sparkSession, "part").write(df, "rows")
 
 
-def add_new_rows(spark: SparkSession, folder: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def add_new_rows(
+    spark: SparkSession, folder: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] | None = None
+) -> DataFrame:
     """The table at `folder` with those of `rows` added whose keys it lacks.
 
     Each call adds one batch, whole or not at all, so a repeated or restarted load adds nothing twice.
     """
     ws = Workspace(spark, folder)
     batches = ws.names()
-    if batches:
-        rows = rows.join(spark.read.parquet(*map(ws.path, batches)).select(*keys), list(keys), "left_anti")
-    if not batches or not rows.isEmpty():
-        batches.append(f"batch-{len(batches):06d}")
-        ws.write(rows, batches[-1])
-    return spark.read.parquet(*map(ws.path, batches))
+
+    def table() -> DataFrame:
+        read = spark.read.schema(rows.schema).option("basePath", ws.root)
+        return read.parquet(*map(ws.path, batches))
+
+    new = rows.join(table().select(*keys), list(keys), "left_anti").select(*rows.columns) if batches else rows
+    if not batches or not new.isEmpty():
+        batches.append(f"batch={len(batches):06d}")
+        ws.write(new, batches[-1], partition_by)
+    return table()
 
 
 def update_table(

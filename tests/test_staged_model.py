@@ -6,7 +6,7 @@ import pytest
 
 from biaslab.operators.model import AdditiveFit
 from biaslab.plans.model_queries import _score
-from biaslab.plans.workspace import Workspace
+from biaslab.workspace import Workspace
 
 DAY = 86400
 

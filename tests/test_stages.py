@@ -10,7 +10,7 @@ from biaslab.operators.backfit import backfit
 from biaslab.operators.curves import _poisson_cdf
 from biaslab.operators.profile import activity_histogram
 from biaslab.plans import core_queries
-from biaslab.plans.workspace import Workspace
+from biaslab.workspace import Workspace
 
 
 def write_tables(spark, folder, users: int) -> None:
