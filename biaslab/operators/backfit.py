@@ -1,10 +1,11 @@
-"""Joint penalised fit of movie and user biases by alternating exact block updates.
+"""Joint penalised fit of movie and user biases by conjugate gradients.
 
-Minimises sum (r - mu - b_movie - b_user)^2 + lm * sum b_movie^2 + lu * sum b_user^2.
-Each half-step solves one block exactly given the other (a grouped aggregate), so the
-objective never increases; iteration stops when no effect moves by more than `tol`.
-Both effect tables are checkpointed every step, so the plan stays one step long (caching
-instead lets the logical plan grow with the iterations, which costs far more).
+Minimises sum (r - mu - b_movie - b_user)^2 + lm * sum b_movie^2 + lu * sum b_user^2. For given
+movie biases the best user biases follow directly, so only the movie biases are unknown. Their
+equations S b = v have a symmetric S whose eigenvalues are at least lm. A remaining residual
+S b - v of length e therefore proves that every movie bias is within e / lm of the minimiser, and
+every user bias, a weighted mean of movie biases, within the same distance. One step costs one
+pass from movies to users and back.
 """
 
 from __future__ import annotations
@@ -15,36 +16,49 @@ from pyspark.sql import functions as F
 from biaslab.operators import effects as E
 
 
+def _towards(rows: DataFrame, source: DataFrame, key: str, target: str, value: str) -> DataFrame:
+    """Per `target` key: the sum of `value` over its ratings' `key`."""
+    return rows.join(source.select(key, value), key).groupBy(target).agg(F.sum(value).alias("sum"))
+
+
 def backfit(
     train: DataFrame,
     mu: float,
     movie_lambda: float = E.MOVIE_LAMBDA,
     user_lambda: float = E.USER_LAMBDA,
-    tol: float = 1e-9,
-    max_iter: int = 500,
+    tol: float = 1e-8,
+    max_iter: int = 200,
 ) -> tuple[DataFrame, DataFrame, int]:
-    """Returns (movies: movie_id, b_movie), (users: user_id, b_user), iterations.
-
-    The user block is solved from the movie block, so the movie effects alone decide
-    convergence: one job per iteration computes both blocks and the largest change.
-    """
-    rows = train.select("user_id", "movie_id", (F.col("rating") - F.lit(mu)).alias("r"))
-    bm = E.key_effect(rows, "movie_id", F.col("r"), movie_lambda, "b_movie").select("movie_id", "b_movie")
-    bm = bm.checkpoint(eager=True)
-    for it in range(1, max_iter + 1):
-        bu_new = E.key_effect(
-            rows.join(bm, "movie_id"), "user_id", F.col("r") - F.col("b_movie"), user_lambda, "b_user"
-        ).select("user_id", "b_user").checkpoint(eager=True)
-        bm_new = E.key_effect(
-            rows.join(bu_new, "user_id"), "movie_id", F.col("r") - F.col("b_user"), movie_lambda, "b_movie"
-        ).select("movie_id", "b_movie").checkpoint(eager=True)
-        change = _max_change(bm_new, bm, "movie_id", "b_movie")
-        bm, bu = bm_new, bu_new
-        if change <= tol:
-            return bm, bu, it
-    raise RuntimeError(f"effects still change by {change:g} after {max_iter} iterations")
-
-
-def _max_change(new: DataFrame, old: DataFrame, key: str, col: str) -> float:
-    j = new.join(old.withColumnRenamed(col, "_old"), key)
-    return j.agg(F.max(F.abs(F.col(col) - F.col("_old")))).first()[0] or 0.0
+    """Returns (movies: movie_id, b_movie), (users: user_id, b_user), steps.
+
+    Every value is within `tol` of the minimiser; both penalties must be positive."""
+    rows = train.select("user_id", "movie_id")
+    r = F.col("rating") - F.lit(mu)
+    users = train.groupBy("user_id").agg((F.count(F.lit(1)) + F.lit(user_lambda)).alias("w"), F.sum(r).alias("r")).checkpoint()
+    movies = train.groupBy("movie_id").agg((F.count(F.lit(1)) + F.lit(movie_lambda)).alias("d"), F.sum(r).alias("v"))
+
+    def by_users(value: DataFrame) -> DataFrame:
+        """Per movie: the sum over its ratings of value / w of the rating's user."""
+        return _towards(rows, value.select("user_id", (F.col("sum") / F.col("w")).alias("u")), "user_id", "movie_id", "u")
+
+    start = by_users(users.withColumn("sum", F.col("r")))
+    # res: what the equations still lack; p: the direction of the next step.
+    res = F.col("v") - F.col("sum")
+    state = movies.join(start, "movie_id").select("movie_id", "d", F.lit(0.0).alias("b"), res.alias("res"), (res / F.col("d")).alias("p")).checkpoint()
+    dot = lambda df, *pairs: [x or 0.0 for x in df.agg(*[F.sum(a * b) for a, b in pairs]).first()]
+    c = F.col
+    length, rz = dot(state, (c("res"), c("res")), (c("res"), c("res") / c("d")))
+    steps = 0
+    while length**0.5 > tol * movie_lambda:
+        if steps == max_iter:
+            raise RuntimeError(f"effects may still change by {length**0.5 / movie_lambda:g} after {max_iter} steps")
+        back = by_users(_towards(rows, state, "movie_id", "user_id", "p").join(users, "user_id"))
+        moved = state.join(back, "movie_id").withColumn("sp", c("d") * c("p") - c("sum")).drop("sum").checkpoint()
+        alpha = rz / dot(moved, (c("p"), c("sp")))[0]
+        moved = moved.withColumn("b", c("b") + alpha * c("p")).withColumn("res", c("res") - alpha * c("sp"))
+        length, new = dot(moved, (c("res"), c("res")), (c("res"), c("res") / c("d")))
+        state = moved.select("movie_id", "d", "b", "res", (c("res") / c("d") + (new / rz) * c("p")).alias("p"))
+        rz, steps = new, steps + 1
+    movies = state.select("movie_id", c("b").alias("b_movie")).checkpoint()
+    left = _towards(rows, movies, "movie_id", "user_id", "b_movie").join(users, "user_id")
+    return movies, left.select("user_id", ((c("r") - c("sum")) / c("w")).alias("b_user")), steps

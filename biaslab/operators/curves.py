@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biaslab.operators.loess import loess_fit
@@ -115,6 +115,46 @@ def knn_at(points: DataFrame, values: DataFrame, k: int = 5) -> DataFrame:
     return knn_fit(points.select("x", "y"), q, [k]).select(F.col("qid").alias("x0"), "fitted")
 
 
+def anchors(points: DataFrame, count: int = 100) -> list[float]:
+    """At most count + 1 values of x, evenly spaced by rank from the least to the greatest.
+
+    With m points in order of x these are the ones at floor(i * (m - 1) / count), each value once."""
+    per_x = points.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+    ranked = running_count(per_x, [], "x", "c", "upto")
+    last = ranked.agg(F.max("upto")).first()[0]
+    if not last:
+        return []
+    # The first i whose rank is not before this value's first point; its rank must be one of them.
+    first, steps = F.col("upto") - F.col("c"), F.lit(last - 1)
+    i = F.floor((first * count + steps - 1) / steps) if last > 1 else F.lit(0)
+    chosen = ranked.where(F.floor(i * steps / count) < F.col("upto"))
+    return [r["x"] for r in chosen.select("x").orderBy("x").collect()]
+
+
+def line_through(x: Column, knots: list[tuple[float, float]]) -> Column:
+    """The broken line through `knots` (x, y), sorted by x, found by halving; null outside."""
+    if len(knots) == 1:
+        return F.when(x == knots[0][0], F.lit(knots[0][1]))
+    if len(knots) == 2:
+        (x0, y0), (x1, y1) = knots
+        inside = F.lit(y0) + (x - F.lit(x0)) * F.lit((y1 - y0) / (x1 - x0))
+        return F.when(x == x1, F.lit(y1)).when((x >= x0) & (x < x1), inside)
+    middle = len(knots) // 2
+    return F.when(x < knots[middle][0], line_through(x, knots[: middle + 1])).otherwise(line_through(x, knots[middle:]))
+
+
+def loess_anchor_curve(points: DataFrame, span: float = 0.5, count: int = 100) -> DataFrame:
+    """id, x, fitted: the local line at a fixed number of anchors, and straight lines between them.
+
+    points: id, x, y. The costly fit is made at the anchors only, however many points there are."""
+    at = anchors(points, count)
+    if not at:
+        return points.select("id", "x", F.lit(None).cast("double").alias("fitted"))
+    queries = points.sparkSession.createDataFrame([(x, x) for x in at], "qid double, x0 double")
+    fit = {r["qid"]: r["fitted"] for r in loess_fit(points.select("x", "y"), queries, span).collect()}
+    return points.select("id", "x", line_through(F.col("x"), [(x, fit[x]) for x in at]).alias("fitted"))
+
+
 def _poisson_cdf() -> list[float]:
     """P(N <= j) of a Poisson(1) number for j = 0, 1, ... while it is below 1 in double precision.
 

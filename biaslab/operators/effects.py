@@ -73,9 +73,13 @@ def sweep(train_stats: DataFrame, test_moments: DataFrame, key: str) -> DataFram
     (test count, residual sum and sum of squares). For a key with effect b the squared
     test error is e2 - 2*b*e1 + c*b*b, so the work is keys x grid rather than rows x grid.
     """
-    j = train_stats.join(test_moments, key, "inner")
+    return grid_errors(train_stats.join(test_moments, key, "inner"))
+
+
+def grid_errors(sums: DataFrame) -> DataFrame:
+    """Error over all rows of `sums` (n, s, c, e1, e2 as in `sweep`) at every grid penalty."""
     b = F.col("s") / (F.col("n") + F.col("lambda"))
-    per = with_grid(j.select(key, "c", "e1", "e2", "n", "s")).select(
+    per = with_grid(sums.select("c", "e1", "e2", "n", "s")).select(
         "lambda", "c", (F.col("e2") - F.lit(2.0) * b * F.col("e1") + F.col("c") * b * b).alias("sse")
     )
     res = per.groupBy("lambda").agg(F.sum("sse").alias("sse"), F.sum("c").alias("n_scored"))

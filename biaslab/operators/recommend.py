@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from biaslab.operators.effects import MOVIE_LAMBDA
 from biaslab.operators.ranking import running_count
+from biaslab.workspace import written
 
 SALTS = 32
+RANKINGS = ["most_rated", "plain", "shrunk"]
 
 
 def top_unrated(
@@ -44,3 +47,45 @@ def top_unrated(
         "user_id", F.col("rank").cast("int"), "movie_id",
         (F.lit(mu) + F.col("b_movie") + F.col("b_user")).alias("score"),
     )
+
+
+def movie_rankings(train: DataFrame, movie_lambda: float = MOVIE_LAMBDA) -> DataFrame:
+    """ranking, movie_id, position (from 1) by rating count, mean rating and shrunk movie effect.
+
+    Equal values rank by movie_id. Half stars are counted as whole numbers, and each value is one
+    division of exact numbers, so values that are equal in exact arithmetic are equal here."""
+    movies = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum((2 * F.col("rating")).cast("long")).alias("s"))
+    movies = written(movies)
+    n, s = movies.agg(F.sum("n"), F.sum("s")).first()
+    above = F.col("s").cast("decimal(19,0)") * F.lit(n or 0).cast("decimal(19,0)") - F.col("n").cast("decimal(19,0)") * F.lit(s or 0).cast("decimal(19,0)")
+    # The count plus the penalty, in thousandths.
+    weight = F.col("n") * 1000 + F.lit(round(movie_lambda * 1000))
+    values = [F.col("n").cast("double"), F.col("s") / F.col("n"), above.cast("double") / weight]
+    rows = movies.select("movie_id", F.lit(1).alias("one"), F.inline(F.array(*[F.struct(F.lit(r).alias("ranking"), v.alias("value")) for r, v in zip(RANKINGS, values)])))
+    return running_count(rows, ["ranking"], [F.desc("value"), F.asc("movie_id")], "one", "position").select("ranking", "movie_id", "position")
+
+
+def evaluate_rankings(train: DataFrame, test: DataFrame, k: int = 10, liked: float = 4.0) -> DataFrame:
+    """ranking, n_users, hits, precision, recall of lists of the k first movies new to each user.
+
+    A liked test movie is on its user's list if fewer than k movies before it are new to the user:
+    its position less the user's train movies before it. So no list is ever made, and only movies
+    within k plus the user's train count of the top are looked at."""
+    positions = written(movie_rankings(train))
+    movies = positions.select("movie_id").distinct().count()
+    wanted = test.where(F.col("rating") >= liked).select("user_id", "movie_id")
+    users = wanted.groupBy("user_id").agg(F.count(F.lit(1)).alias("liked"))
+    users = users.join(train.groupBy("user_id").agg(F.count(F.lit(1)).alias("known")), "user_id", "left").fillna(0, ["known"])
+    users = written(users)
+    seen = train.select("user_id", "movie_id", F.lit(1).alias("old")).unionByName(wanted.withColumn("old", F.lit(0)))
+    seen = seen.join(users, "user_id").join(positions, "movie_id").where(F.col("position") <= F.col("known") + k)
+    # A user has at most one row for each movie.
+    before = Window.partitionBy("ranking", "user_id").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hit = seen.withColumn("new", F.col("position") - F.sum("old").over(before)).where((F.col("old") == 0) & (F.col("new") <= k))
+    hits = hit.groupBy("ranking").agg(F.count(F.lit(1)).alias("hits"), F.sum(1 / F.col("liked")).alias("found"))
+    entries = F.sum(F.least(F.lit(k), F.lit(movies) - F.col("known"))).alias("entries")
+    totals = users.agg(F.count(F.lit(1)).alias("n_users"), entries).select("*", F.explode(F.array(*map(F.lit, RANKINGS))).alias("ranking"))
+    found = totals.join(hits, "ranking", "left").fillna(0, ["hits", "found"])
+    return found.select(
+        "ranking", "n_users", "hits", F.try_divide("hits", "entries").alias("precision"), F.try_divide("found", "n_users").alias("recall"),
+    )

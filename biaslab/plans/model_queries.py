@@ -49,6 +49,12 @@ def loess_curve(spark: SparkSession, data_dir: str, span: float = 0.5) -> DataFr
     return fit.join(q, "qid").select(F.col("qid").alias("movie_id"), F.col("x0").alias("rate"), "fitted")
 
 
+def loess_anchor_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local line of residual against rate at 101 anchors, and straight lines between them."""
+    fit = CV.loess_anchor_curve(_inner(spark, data_dir).rate_xy())
+    return fit.select(F.col("id").alias("movie_id"), F.col("x").alias("rate"), "fitted")
+
+
 def tune_knn_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """k of the rate curve chosen from 5, 7, 9 by bootstrap error, refitted on all points."""
     xy = _inner(spark, data_dir).rate_xy()

@@ -12,6 +12,7 @@ from biaslab.functions import columns as C
 from biaslab.operators import curves as CV
 from biaslab.operators import effects as E
 from biaslab.operators.backfit import backfit
+from biaslab.operators.similar import similar_movies
 from biaslab.operators.profile import stat_band
 from biaslab.operators.quota import mark_lowest
 from biaslab.operators.recommend import top_unrated
@@ -253,3 +254,25 @@ def test_loess_groups_against_brute_force(spark):
         xs = np.array([p[0] for p in series[s]])
         ys = np.array([p[1] for p in series[s]])
         assert got[(s, j)] == pytest.approx(_loess_brute(xs, ys, x0), rel=1e-6, abs=1e-7)
+
+
+def test_anchored_curve_meets_the_local_line_at_its_anchors(spark):
+    rng = np.random.default_rng(8)
+    for m in (60, 300):
+        x = np.round(rng.exponential(size=m), 2)
+        pts = spark.createDataFrame([(i, float(a), float(np.sin(a))) for i, a in enumerate(x)], "id long, x double, y double")
+        exact = {r["qid"]: r["fitted"] for r in CV.loess_fit(pts.select("x", "y"), pts.selectExpr("id as qid", "x as x0")).collect()}
+        got = {r["id"]: r["fitted"] for r in CV.loess_anchor_curve(pts).collect()}
+        at = np.unique(np.sort(x)[[i * (m - 1) // 100 for i in range(101)]])
+        value = {a: exact[int(np.flatnonzero(x == a)[0])] for a in at}
+        want = np.interp(x, at, [value[a] for a in at])
+        assert np.allclose([got[i] for i in range(m)], want, atol=1e-9)
+        if m <= 101:
+            assert np.allclose(want, [exact[i] for i in range(m)], atol=1e-9)
+    assert CV.loess_anchor_curve(pts.where("false")).count() == 0
+
+
+def test_heavy_users_are_paired_over_parts(spark):
+    rows = spark.createDataFrame([(u, m, 1.0 + (u * m) % 4) for u in range(14) for m in range(1, 12)], "user_id long, movie_id long, rating double")
+    one, many = (sorted(map(tuple, similar_movies(rows, part_rows=p).collect())) for p in (500, 2))
+    assert one == many and len(one) > 50

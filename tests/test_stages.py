@@ -35,7 +35,7 @@ def test_a_table_without_its_marker_is_written_again(spark, tmp_path):
 
 
 def test_a_fit_that_does_not_converge_raises(spark):
-    train = spark.createDataFrame([(u, m, float((u * m) % 5)) for u in range(1, 5) for m in range(1, 5)], "user_id long, movie_id long, rating double")
+    train = spark.createDataFrame([(u, m, float((u * m) % 5)) for u in range(1, 5) for m in range(1, 5) if u != m + 1], "user_id long, movie_id long, rating double")
     with pytest.raises(RuntimeError, match="still change"):
         backfit(train, 2.0, tol=0.0, max_iter=1)
 
