@@ -49,6 +49,12 @@ _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 TEXT_BYTES = 1 << 18
 
 
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and stops."""
+    edge = np.flatnonzero(np.diff(_SPACE[np.frombuffer(b" " + text + b" ", np.uint8)].view(np.int8)))
+    return edge[::2], edge[1::2]
+
+
 def _some_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
     edge = np.flatnonzero(np.diff(_SPACE[data].view(np.int8)))

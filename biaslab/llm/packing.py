@@ -192,11 +192,15 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Adds sequence_id and offset to pieces with a `length` from 1 to `capacity`.
 
     The sequences are those of best fit decreasing over all pieces. Pieces of equal length are
-    interchangeable, so which of them gets which place is arbitrary. An empty table stays empty."""
+    interchangeable, so which of them gets which place is arbitrary. An empty table stays empty.
+    Columns named sequence_id or offset are replaced; all others stay, whatever their names."""
+    pieces, names = neutral(pieces.drop("sequence_id", "offset"))
+    size = f"c{names.index('length')}"
     pieces = saved(pieces)
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    # At most one row for each length up to the capacity.
+    counts = {r[size]: r["count"] for r in pieces.groupBy(size).count().collect()}
     plan = pieces.sparkSession.sparkContext.broadcast(best_fit_plan(counts, capacity))
-    rows = ranked(pieces, "length", sum(counts.values()))
+    rows = ranked(pieces, size, sum(counts.values()))
     schema = [f for f in rows.schema if f.name != "rank"]
 
     def place(batches):
@@ -206,12 +210,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         keys, first, ranks, offset, each = keys[order], *(lines[c].to_numpy()[order] for c in ("first_bin", "from_rank", "offset", "each"))
         for batch in batches:
             rank = batch.column("rank").to_numpy()
-            length = batch.column("length").to_numpy()
+            length = batch.column(size).to_numpy()
             line = np.searchsorted(keys, length * (1 << 44) + rank, "right") - 1
             further, turn = np.divmod(rank - ranks[line], each[line])
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in schema), pa.array(first[line] + further, pa.int64()), pa.array(offset[line] + turn * length, pa.int64())], [*(f.name for f in schema), "sequence_id", "offset"])
 
-    return rows.mapInArrow(place, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), "sequence_id bigint, offset bigint"]))
+    packed = rows.mapInArrow(place, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), "sequence_id bigint, offset bigint"]))
+    return packed.toDF(*names, "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

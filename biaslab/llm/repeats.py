@@ -1,12 +1,13 @@
-"""Removal of long passages that occur more than once in a corpus, by distributed prefix doubling.
+"""Removal of long passages that occur more than once in a corpus, by names of doubled length.
 
-A position's rank is a 64-bit name of the bytes that start there: equal prefixes have equal
-names. The pair of names at a position and at an offset behind it names a prefix twice as long,
-so three pairings lead from a quarter of the threshold to the threshold. Spark gathers names by
-their leading bits, sorts them and answers which occur more than once; positions whose name is
-unique leave the work. The first exchange holds only one anchor per stretch of text: the least
-name of the quarter-length prefixes inside a window. Equal windows have equal anchors, so a
-window with a unique anchor cannot repeat and is never sent.
+A position's name is 64 bits made from the bytes that start there: equal prefixes have equal
+names. The pair of names at a position and at an offset behind it names a prefix twice as long, so
+two pairings lead from a quarter of the threshold to the threshold. This is the naming step of
+prefix doubling. It is done beside the text: names follow from content alone, so ranks of all
+positions never have to be sorted across the corpus. Spark exchanges names twice, by their leading
+bits, and answers which occur more than once. The first exchange holds one anchor per stretch of
+text: the least name of the quarter-length prefixes inside a window. Equal windows have equal
+anchors, so a window with a unique anchor cannot repeat and is never sent.
 
 Each part of the texts sends a name once, so a passage that a third of all rows share costs one
 entry per part, never a list of its copies.
@@ -19,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from biaslab.llm.exchange import bucket_edges, dealt, packed, unpacked
-from biaslab.llm.names import mixed, prefix_names
-from biaslab.llm.tables import read
+from biaslab.llm.names import mixed, prefix_names, word_edges, word_names
+from biaslab.llm.tables import neutral, read
 
 CHUNK_BYTES = 1 << 17
 NAMES_SCHEMA = "bucket int, part int, names binary"
@@ -77,6 +78,18 @@ def _texts(table: pa.Table) -> list[bytes]:
     return [x or b"" for x in table.column("data").to_pylist()]
 
 
+def _word_codes(texts: list[bytes]) -> list[bytes]:
+    """Each text as the 8-byte names of its words."""
+    names, counts = word_names(texts)
+    return [n.tobytes() for n in np.split(names, np.cumsum(counts)[:-1])] if texts else []
+
+
+def _word_spans(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of word codes as spans of the text, from the first word's start to the last one's end."""
+    starts, stops = word_edges(text) if spans else ((), ())
+    return [(int(starts[a // 8]), int(stops[b // 8 - 1])) for a, b in spans]
+
+
 def _seen(names: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct names, and which of them this group holds more than once."""
     found, counts = np.unique(np.concatenate(names or [np.empty(0, np.uint64)]), return_counts=True)
@@ -134,9 +147,11 @@ def _candidates(windows: list, anchors: np.ndarray):
             yield text, start + np.flatnonzero(keep), whole[keep]
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, column: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, column: str = "text", words: bool = False) -> DataFrame:
     """Remove every byte covered by a `length`-byte string that also starts anywhere else.
 
+    With `words` a passage is `length` words that follow each other; white space between them and
+    the case of A to Z make no difference.
     Texts count as UTF-8 bytes and null as empty; matches never cross rows, copies may overlap
     and may lie in one text. Returns the other columns of `docs` and two more: `kept`,
     the remaining bytes, and `removed`, the array of maximal removed (start, stop) byte spans.
@@ -148,8 +163,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, column: str = "text") ->
     rows, names, bits = dealt(docs, column)
     out_fields = [f for f in rows.schema if f.name not in ("part", "data")]
 
+    coded, length = (_word_codes, 8 * length) if words else (list, length)
+
     def send_anchors(table: pa.Table) -> pa.Table:
-        return _sent(table.column("part")[0].as_py(), _anchor_names(_windows(_texts(table), length))[0], bits)
+        return _sent(table.column("part")[0].as_py(), _anchor_names(_windows(coded(_texts(table)), length))[0], bits)
 
     def candidates(texts: list[bytes], replies: pa.Table) -> list:
         windows = list(_windows(texts, length))
@@ -158,12 +175,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, column: str = "text") ->
     def send_windows(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _sent(0, np.empty(0, np.uint64), bits)
-        found = _seen([n for *_, n in candidates(_texts(table), replies)])
+        found = _seen([n for *_, n in candidates(coded(_texts(table)), replies)])
         return _sent(table.column("part")[0].as_py(), found[0], bits)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         texts = _texts(table)
-        windows = candidates(texts, replies)
+        windows = candidates(coded(texts), replies)
         repeated = _repeated(replies, 2, *_seen([n for *_, n in windows]), bits)
         starts: dict[int, list[np.ndarray]] = {}
         for text, at, n in windows:
@@ -173,6 +190,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, column: str = "text") ->
             at = np.concatenate(starts.get(text) or [np.empty(0, np.int64)])
             first = np.flatnonzero(np.r_[True, np.diff(at) > length]) if len(at) else np.empty(0, np.int64)
             spans = list(zip(at[first].tolist(), (at[np.r_[first[1:], len(at)] - 1] + length).tolist())) if len(at) else []
+            spans = _word_spans(data, spans) if words else spans
             edges = [0, *(x for span in spans for x in span), len(data)]
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
             removed.append([{"start": a, "stop": b} for a, b in spans])
@@ -190,16 +208,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, column: str = "text") ->
     return out.select(*[F.col(f"c{i}").alias(n) for i, n in enumerate(names) if n != column], "kept", "removed")
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, words: bool = False) -> DataFrame:
     """`docs` with the text that remove_repeats() keeps, and `n_chars` to match where there is one.
 
-    A character that a cut splits is left out. Documents that lose all stay, with an empty text."""
-    rest = remove_repeats(docs, length)
+    A character that a cut splits is left out. Documents that lose all stay, with an empty text.
+    Null texts become empty; all other columns stay as they are, whatever their names."""
+    rows, names = neutral(docs)
+    at = {name: F.col(f"c{i}") for i, name in enumerate(names)}
+    rest = remove_repeats(rows, length, f"c{names.index('text')}", words)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    rest = rest.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        rest = rest.withColumn("n_chars", F.length("text").cast("bigint"))
-    return rest.select(docs.columns)
+    at |= {"text": text} | ({"n_chars": F.length(text).cast("bigint")} if "n_chars" in at else {})
+    return rest.select(*[value.alias(name) for name, value in at.items()])
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

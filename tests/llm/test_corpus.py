@@ -51,6 +51,16 @@ def test_repeats_match_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeated_words_go_whatever_their_spacing(spark):
+    words = prose(60).split()
+    texts = [" ".join(words), "Start: " + "\n ".join(words).upper() + "\tend é", " ".join(words[:50]), prose(70), None, prose(9) + " " + " ".join(words[5:56]) + " x"]
+    rows = spark.createDataFrame([(i, t, i, "r", "k") for i, t in enumerate(texts)], "doc_id int, text string, n_chars int, removed string, kept string")
+    out = {r["doc_id"]: r for r in repeats.without_repeats(rows, 51, words=True).collect()}
+    want = ["", "Start: \tend é", texts[2], texts[3], "", texts[5].replace(" ".join(words[5:56]), "")]
+    assert [out[i]["text"] for i in range(6)] == want and [out[i]["n_chars"] for i in range(6)] == list(map(len, want))
+    assert {(r["removed"], r["kept"]) for r in out.values()} == {("r", "k")}
+
+
 def test_simhash_groups_match_all_pairs(docs, empty):
     out = simhash.near_duplicates(docs, 4, 4).collect()
     prints = {r["doc_id"]: r["fp"] & (1 << 64) - 1 for r in out}
@@ -88,6 +98,8 @@ def test_packing_places_every_token_once(docs, empty):
 
     ids = np.array(Tokenizer.from_file(file).encode(TEXTS[10], add_special_tokens=False).ids + [0], "<u4")
     assert out[(out["doc_id"] == 10) & (out["piece"] == 0)]["ids_crc32"].item() == zlib.crc32(ids[:2048].tobytes())
+    named = packing.pack(packing.token_pieces(docs.selectExpr("doc_id", "text", "'r' as rank", "'s' as slice", "1 as offset"), file))
+    assert {(r["rank"], r["slice"]) for r in named.collect()} == {("r", "s")} and len(set(named.columns)) == len(named.columns)
     assert packing.pack(packing.token_pieces(empty.select("doc_id", "text"), file)).count() == 0
 
 
