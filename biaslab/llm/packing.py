@@ -216,7 +216,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in schema), pa.array(first[line] + further, pa.int64()), pa.array(offset[line] + turn * length, pa.int64())], [*(f.name for f in schema), "sequence_id", "offset"])
 
     packed = rows.mapInArrow(place, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), "sequence_id bigint, offset bigint"]))
-    return packed.toDF(*names, "sequence_id", "offset")
+    return packed.select(*[F.col(f"c{i}").alias(n) for i, n in enumerate(names)], "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
