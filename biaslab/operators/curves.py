@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from biaslab.operators.loess import loess_fit
 from biaslab.operators.ranking import running_count
+from biaslab.workspace import written
 
 __all__ = ["linear_curve", "knn_fit", "knn_curve", "knn_at", "tune_knn_bootstrap", "loess_fit"]
 
@@ -104,9 +105,9 @@ def knn_fit(
 
 def knn_curve(points: DataFrame, k: int = 5) -> DataFrame:
     """kNN fit at every point's own x. points: id, x, y. Returns id, x, fitted."""
-    q = points.select(F.col("id").alias("qid"), F.col("x").alias("x0"))
-    fit = knn_fit(points.select("x", "y"), q, [k])
-    return fit.join(q, "qid").select(F.col("qid").alias("id"), F.col("x0").alias("x"), "fitted")
+    # Each value is asked once, however many points share it.
+    fit = written(knn_at(points, points.select(F.col("x").alias("x0")), k))
+    return points.join(fit, F.col("x") == F.col("x0")).select("id", "x", "fitted")
 
 
 def knn_at(points: DataFrame, values: DataFrame, k: int = 5) -> DataFrame:

@@ -22,12 +22,14 @@ def mark_lowest(
     quota: Callable[[Column], Column],
     flag: str,
     prefix_chars: int = 4,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add boolean `flag`: true for the quota(n) rows of each group with the smallest `hash_col`.
 
     `hash_col` must be a fixed-width lowercase hex string, unique within a group, so that
     string order equals numeric order and there are no ties. `quota` maps the group's row
-    count to the number of rows to select.
+    count to the number of rows to select. With `few_groups`, for groups as few as strata, their cuts
+    are sent to all tasks and the rows stay where they are.
     """
     group_cols = list(group_cols)
     d = df.withColumn("_pre", F.substring(F.col(hash_col), 1, prefix_chars))
@@ -43,7 +45,7 @@ def mark_lowest(
     cuts = b.where((before < F.col("_q")) & (F.col("_q") <= F.col("_upto"))).select(
         *group_cols, F.col("_pre").alias("_cut"), (F.col("_q") - before).alias("_take")
     )
-    joined = d.join(cuts, group_cols, "left")
+    joined = d.join(F.broadcast(cuts) if few_groups else cuts, group_cols, "left")
     inside = joined.where(F.col("_pre") == F.col("_cut"))
     outside = joined.where(F.col("_cut").isNull() | (F.col("_pre") != F.col("_cut")))
     rank = F.row_number().over(Window.partitionBy(*group_cols).orderBy(hash_col))

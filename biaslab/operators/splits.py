@@ -54,7 +54,7 @@ def holdout_split(enriched: DataFrame, fraction_tenths: int = 1) -> DataFrame:
         "_h", C.seeded_md5(HOLDOUT_SEED, "user_id", "movie_id")
     )
     marked = mark_lowest(
-        d, ["_stratum"], "_h", lambda n: C.ceil_div(n * F.lit(fraction_tenths), 10), "_cand"
+        d, ["_stratum"], "_h", lambda n: C.ceil_div(n * F.lit(fraction_tenths), 10), "_cand", few_groups=True
     )
     return repair_cold_start(written(marked.drop("_stratum", "_h")), "_cand")
 
@@ -84,7 +84,7 @@ def per_user_split(dev: DataFrame) -> DataFrame:
     all others are dropped. Users are not aligned.
     """
     d = dev.withColumn("_h", C.seeded_md5(INNER_SEED, "user_id", "movie_id"))
-    marked = mark_lowest(d, ["user_id"], "_h", lambda n: C.ceil_div(n, 5), "_test")
+    marked = mark_lowest(d, ["user_id"], "_h", lambda n: C.ceil_div(n, 5), "_test", prefix_chars=1)
     marked = written(marked.select("user_id", "movie_id", "rating", "ts", "name", "year", "genres", "_test"))
     both = marked.groupBy("movie_id").agg((F.min("_test") != F.max("_test")).alias("_both"))
     side = F.when(~F.col("_both"), "dropped").when(F.col("_test"), "test").otherwise("train")

@@ -15,8 +15,9 @@ from biaslab.operators import curves as CV
 from biaslab.operators import effects as E
 from biaslab.operators import genres as G
 from biaslab.operators import profile as PR
+from biaslab.operators import significance
 from biaslab.plans.analysis import analysis_for
-from biaslab.workspace import Workspace
+from biaslab.workspace import Workspace, written
 
 CURVE_METHODS = ["linear", "loess", "knn"]
 
@@ -44,9 +45,9 @@ def knn_curve(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def loess_curve(spark: SparkSession, data_dir: str, span: float = 0.5) -> DataFrame:
     """Local tricube line (span 0.5) of residual against rate at every rate point."""
     xy = _inner(spark, data_dir).rate_xy()
-    q = xy.select(F.col("id").alias("qid"), F.col("x").alias("x0"))
-    fit = CV.loess_fit(xy.select("x", "y"), q, span)
-    return fit.join(q, "qid").select(F.col("qid").alias("movie_id"), F.col("x0").alias("rate"), "fitted")
+    rates = xy.select(F.col("x").alias("qid"), F.col("x").alias("x0")).distinct()
+    fit = written(CV.loess_fit(xy.select("x", "y"), rates, span))
+    return xy.join(fit, F.col("x") == F.col("qid")).select(F.col("id").alias("movie_id"), F.col("x").alias("rate"), "fitted")
 
 
 def loess_anchor_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +106,35 @@ def compare_curve_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compare(scored, F.lit(m.mu) + F.col("b_movie") + F.col("b_user"))
 
 
+def compare_curves_after_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rmse of a rate curve or a date curve straight after the mean, by each curve method."""
+    a = analysis_for(spark, data_dir)
+    m, week = a.inner_fit, C.week_start_seconds("ts").cast("double")
+    deviation = F.avg(F.col("rating") - F.lit(m.mu)).alias("y")
+    rates = m.rate_points.where(F.col("rate").isNotNull()).select("movie_id", F.col("rate").alias("x0"))
+    by_movie = a.train().groupBy("movie_id").agg(deviation).join(rates, "movie_id").select(F.col("x0").alias("x"), "y")
+    predictors = {
+        "rate": (by_movie, a.test().join(rates, "movie_id")),
+        "date": (a.train().groupBy(week.alias("x")).agg(deviation), a.test().withColumn("x0", week)),
+    }
+    parts = []
+    for name, (points, rows) in predictors.items():
+        curves = written(_curve_values(written(points), rows.select("x0")))
+        parts.append(_compare(rows.join(curves, "x0"), F.lit(m.mu)).select(F.lit(name).alias("predictor"), "method", "rmse", "n_scored", "best"))
+    return parts[0].unionByName(parts[1])
+
+
+def term_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gain of each term of the model on the test rows, with its standard error over users."""
+    a = analysis_for(spark, data_dir)
+    m = a.inner_fit.fit()
+    rows = a.test().withColumn("week", C.round_to_week("ts"))
+    effects = [(m.movies, "movie_id", "movie"), (m.users, "user_id", "user"), (m.rate, "movie_id", "rate"), (m.date, "week", "date"), (m.genres, "genres", "genres")]
+    for table, key, term in effects:
+        rows = rows.join(table.select(key, f"b_{term}"), key, "left")
+    return significance.term_significance(rows, m.mu, [term for *_, term in effects])
+
+
 def rate_effect(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Popularity effect after the mean only: kNN of each movie's mean deviation against rate."""
     a = analysis_for(spark, data_dir)
