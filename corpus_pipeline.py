@@ -4,6 +4,9 @@ Toxic documents go, one document of each group of near duplicates stays, passage
 than once are removed, sources are mixed to their target weights, and the result is packed into
 sequences of token ids. Each stage takes (spark, docs, data_dir), and works on all that the stage
 before has written.
+
+Null texts count as empty, and extra columns go along unchanged. Empty tables stay empty. Of rows that are
+equal in id and text one is kept, by the stage for near duplicates.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Passages of more than 50 words that occur again go from all their places; documents that lose
+    all of their text stay, with an empty one."""
     return without_repeats(docs, length=51, words=True)
 
 
