@@ -206,6 +206,36 @@ def test_repeated_lines_count_in_fingerprints(spark):
     assert out[2]["near_next"] == pytest.approx(20 / 1010, abs=0.002)
 
 
+def test_likeness_is_the_share_of_equal_digests(spark):
+    texts = [prose(400), prose(12)[:42], prose(9)[:32], "twelve chars", prose(40)[:260], "ok", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = fingerprints.compared(frame).toPandas().set_index("doc_id")
+    versions = [(i, t or "", (t or "")[: len(t or "") - len(t or "") // 3] + (texts[i - 1] or "")[: len(t or "") // 3]) for i, t in enumerate(texts)]
+    found = spark.createDataFrame(versions, "doc_id long, before string, after string")
+    found = found.select("doc_id", *[fingerprints.digests(F.col(c)).alias(c) for c in ("before", "after")]).collect()
+    for i, before, after in found:
+        if (len(versions[i][1]) <= fingerprints.SHORT_CHARS) != (len(versions[i][2]) <= fingerprints.SHORT_CHARS):
+            before, after = ([k for k in keys if k >= 0] for keys in (before, after))
+        expected = 1 - len(set(before) ^ set(after)) / (len(before) + len(after)) if before or after else 1.0
+        assert out["near_edited"][i] == pytest.approx(expected)
+    assert (out["near_edited"][:4] > 0.3).all()
+
+
+def test_differing_digests_are_recovered(spark):
+    long = prose(5000)
+    texts = [(0, long, long + " A new end."), (1, long, prose(5000)), (2, "same", "same"), (3, None, "one"), (4, None, None)]
+    frame = spark.createDataFrame(texts, "id long, before string, after string")
+    cut = {r["id"]: (r["b"], r["a"]) for r in frame.select("id", *[fingerprints.digests(F.coalesce(c, F.lit(""))).alias(c[0]) for c in ("before", "after")]).collect()}
+    expected = {(i, k, side) for i, (b, a) in cut.items() for side, keys in (("before", set(b) - set(a)), ("after", set(a) - set(b))) for k in keys}
+    out = [tuple(r) for r in fingerprints.differing_digests(frame, "id", "before", "after").collect()]
+    assert len(out) == len(expected) and set(out) == expected
+    stored = frame.select("id", *[fingerprints.fingerprint(fingerprints.digests(F.coalesce(c, F.lit("")))).alias(c) for c in ("before", "after")])
+    small = {r["id"]: r for r in fingerprints.fingerprint_differences(stored, "id", "before", "after").collect()}
+    assert small[0]["whole"] and {(0, k, "after") for k in small[0]["after_only"]} | {(0, k, "before") for k in small[0]["before_only"]} == {e for e in expected if e[0] == 0}
+    assert not small[1]["whole"] and small[2]["whole"] and small[2]["before_only"] == small[2]["after_only"] == []
+    assert fingerprints.differing_digests(frame.where("false"), "id", "before", "after").count() == 0
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     page = '<body><nav><ul><li><a href="/">Home</a></ul></nav><article><h1>Big &amp; new</h1><p>First<br>line.<p>Second  one.</article><div class="comments"><p>Nice.</p></div><footer>(c)</footer>'
     frame = spark.createDataFrame([(page,), (None,), ("",), ("<p",)], "html string")
