@@ -23,7 +23,7 @@ from biaslab.llm.tables import parts_for, read, saved
 RUN = r"(?:\S{0,59}[^\s.!?][ \t]+){0,7}\S{1,60}"
 PIECE = r"\S{1,4}"
 SHORT_CHARS = 250
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 LEAST_CELLS = 1 << 14
 STEPS = 6
 
@@ -76,7 +76,7 @@ def fingerprint(keys: Column) -> Column:
     (4 digits, modulo 65,536), digests (16) and check sums (16)."""
 
     def cell(number: int) -> Column:
-        own = F.filter(keys, lambda k: _small_cell(k, number % 3) == number)
+        own = F.filter(keys, lambda k: k.bitwiseAND(F.lit(3 << 2 * (number % 3))) == number // 3 << 2 * (number % 3))
         zero = F.lit(0).cast("bigint")
         sums = [F.aggregate(own, zero, lambda x, k: x.bitwiseXOR(k)), F.aggregate(own, zero, lambda x, k: x.bitwiseXOR(F.xxhash64(k)))]
         return F.transform(F.array(own), lambda own: F.lpad(F.hex(F.size(own) % 65536), 4, "0"))[0], *[F.lpad(F.hex(x), 16, "0") for x in sums]
@@ -176,7 +176,7 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     Null texts are empty, null ids come last, repeated rows follow each other. Documents are dealt
     into ranges of ids whose upper ends are ids of documents; such a document also goes to the range
-    above, where it follows the last one. There is one end for every 4 MB of text, so the ends take two
+    above, where it follows the last one. There is one end for every MB of text, so the ends take eight
     millionths of the texts' size, and a document finds its range among them by halving."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lowest = -(1 << 63)
