@@ -75,13 +75,16 @@ def fingerprint(keys: Column) -> Column:
     """A table of the digests in three times four cells, as hexadecimal text: for each cell its count
     (4 digits, modulo 65,536), digests (16) and check sums (16)."""
 
-    def cell(number: int) -> Column:
-        own = F.filter(keys, lambda k: k.bitwiseAND(F.lit(3 << 2 * (number % 3))) == number // 3 << 2 * (number % 3))
+    def shown(own: Column) -> Column:
         zero = F.lit(0).cast("bigint")
         sums = [F.aggregate(own, zero, lambda x, k: x.bitwiseXOR(k)), F.aggregate(own, zero, lambda x, k: x.bitwiseXOR(F.xxhash64(k)))]
-        return F.transform(F.array(own), lambda own: F.lpad(F.hex(F.size(own) % 65536), 4, "0"))[0], *[F.lpad(F.hex(x), 16, "0") for x in sums]
+        return F.concat(F.lpad(F.hex(F.size(own) % 65536), 4, "0"), *[F.lpad(F.hex(x), 16, "0") for x in sums])
+
+    def cell(number: int) -> Column:
+        bits, shift = number // 3, 2 * (number % 3)
+        return F.filter(keys, lambda k: k.bitwiseAND(F.lit(3 << shift)) == bits << shift)
 
-    return F.lower(F.concat(*[part for number in range(12) for part in cell(number)]))
+    return F.lower(F.array_join(F.transform(F.array(*[cell(number) for number in range(12)]), shown), ""))
 
 
 def _cell(key: Column, table: int, cells: Column, attempt: int) -> Column:
