@@ -7,7 +7,7 @@ its offset, and the running count inside a slice is a window bounded by the slic
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +24,19 @@ def running_count(
     """Add `out`: sum of `weight_col` over rows of the same group with order value <= this row's.
 
     `df` must have one row per (group, order value). `order_col` is a column name or a
-    list of sort expressions. The result is checkpointed so the range partition
-    assignment is fixed for both branches of the computation.
+    list of sort expressions.
+    """
+    return running_sums(df, group_cols, order_col, {out: weight_col}, partitions)
+
+
+def running_sums(
+    df: DataFrame, group_cols: Sequence[str], order_col, weights: Mapping[str, str], partitions: int | None = None
+) -> DataFrame:
+    """`running_count` of several whole-number columns in one pass; `weights` maps each new column
+    to the one that it sums.
+
+    The slices are checkpointed so the range partition assignment is fixed for both branches of
+    the computation.
     """
     group_cols = list(group_cols)
     order = list(order_col) if isinstance(order_col, (list, tuple)) else [order_col]
@@ -33,17 +44,14 @@ def running_count(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.repartitionByRange(n, *group_cols, *order).withColumn("_slice", F.spark_partition_id())
     sliced = sliced.checkpoint(eager=True)
-    totals = sliced.groupBy("_slice", *group_cols).agg(F.sum(weight_col).alias("_t"))
-    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    if not group_cols:
-        before = Window.partitionBy(F.lit(0)).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy("_slice", *group_cols).agg(*[F.sum(w).alias(f"_t_{out}") for out, w in weights.items()])
+    before = Window.partitionBy(*(group_cols or [F.lit(0)])).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_slice", *group_cols, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off")
+        "_slice", *group_cols, *[F.coalesce(F.sum(f"_t_{out}").over(before), F.lit(0)).alias(f"_off_{out}") for out in weights]
     )
     inside = Window.partitionBy("_slice", *group_cols).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = sliced.join(offsets, ["_slice", *group_cols])
-    return ranked.withColumn(out, (F.sum(weight_col).over(inside) + F.col("_off")).cast("long")).drop(
-        "_slice", "_off"
-    )
+    sums = {out: (F.sum(w).over(inside) + F.col(f"_off_{out}")).cast("long") for out, w in weights.items()}
+    return ranked.withColumns(sums).drop("_slice", *[f"_off_{out}" for out in weights])

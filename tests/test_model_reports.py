@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from biaslab.operators import genres as G
 from biaslab.operators.profile import AS_OF_YEAR
 from biaslab.operators.significance import term_significance
+from biaslab.plans import evaluation_queries as EQ
 from biaslab.plans import model_queries as MQ
 from biaslab.plans.analysis import analysis_for
 
@@ -91,3 +93,25 @@ def test_significance_of_terms(spark):
         assert tuple(out[term])[1:] == pytest.approx((len(drop), len(users), drop.mean(), se, drop.mean() / se))
     assert (out["c"]["n_users"], out["c"]["gain"], out["c"]["se"], out["c"]["z"]) == (1, 0.0, None, None)
     assert tuple(out["d"]) == ("d", 0, 0, None, None, None)
+
+
+def test_holdout_errors_by_segment(spark, sf001):
+    a = analysis_for(spark, sf001)
+    fit = a.final_fit().fit()
+    keys = ["user_id", "movie_id"]
+    rows = a.holdout().select(*keys, "rating", "genres", F.year("ts").alias("year")).toPandas()
+    rows = rows.merge(fit.predict(a.holdout()).select(*keys, "pred").toPandas(), how="left", on=keys)
+    dev = a.dev().select(*keys).toPandas()
+    segments = {"all": rows.year.map(lambda _: "all"), "rating": rows.rating.map("{:.1f}".format), "year": rows.year.astype(str)}
+    for key in keys:
+        segments[key.replace("id", "support")] = rows[key].map(dev.groupby(key).size()).map(lambda n: str(len(str(n))))
+    segments["genre"] = rows.genres.dropna().str.split("|").map(set).explode()
+    error = rows.rating - rows.pred
+    got = {(r["dimension"], r["segment"]): r for r in EQ.holdout_error_report(spark, sf001).collect()}
+    assert {d for d, _ in got} == set(segments)
+    for dimension, segment in segments.items():
+        assert {s for d, s in got if d == dimension} == set(segment)
+        for name, some in segment.groupby(segment):
+            e, r = error[some.index], got[dimension, name]
+            assert (r["n_rows"], r["n_scored"], r["k_rate"], r["k_date"]) == (len(e), e.count(), fit.k_rate, fit.k_date)
+            assert (r["bias"], r["rmse"]) == ((None, None) if not e.count() else pytest.approx((e.mean(), rmse(e.dropna()))))
