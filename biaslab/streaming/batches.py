@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 from biaslab.workspace import Workspace
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+# Files of about this size in all make one micro-batch.
+BATCH_BYTES = 64 * 2**30
+
+
+def arriving(spark: SparkSession, landing_dir: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The parquet files that arrive in `landing_dir`, as a stream."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", str(batch_bytes)).parquet(landing_dir)
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table_dir}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str, before: int | None = None) -> DataFrame:

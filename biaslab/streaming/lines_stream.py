@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 from biaslab.sources import lines as L
 from biaslab.sources.tables import LINES_SCHEMA
-from biaslab.streaming.batches import read_batches, write_batch
+from biaslab.streaming.batches import BATCH_BYTES, arriving, read_batches, write_batch
 
 RATINGS_COLUMNS = "source_file string, line_no bigint, user_id bigint, movie_id bigint, rating double, ts timestamp"
 QUARANTINE_COLUMNS = "source_file string, line_no bigint, line string, reason string"
 
 
+def arriving_lines(spark: SparkSession, landing_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Parsed rating lines as they arrive, each file and line number once."""
+    fresh = arriving(spark, landing_dir, LINES_SCHEMA, batch_bytes).dropDuplicates(["source_file", "line_no"])
+    return L.parse_rating_lines(fresh, dedupe=False, keep_line=True)
+
+
 def run_rating_lines_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Process every file now in `landing_dir`, then stop (resumable)."""
-    src = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-    fresh = src.dropDuplicates(["source_file", "line_no"])
-    parsed = L.parse_rating_lines(fresh, dedupe=False, keep_line=True)
+    parsed = arriving_lines(spark, landing_dir, batch_bytes)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -1,10 +1,10 @@
 """Live aggregates of the rating log read as a stream of arriving files.
 
 Three jobs:
-- dedupe: one row per distinct rating (user, movie, rating, rated_s; nulls equal) with its
-  first landing time and the number of raw rows it stands for;
+- dedupe: one row per distinct rating (user, movie, rating, rated_s; nulls equal), written once,
+  and for those that landed again later their first landing time and number of copies;
 - late rows: rows that landed more than a delay after they were rated, routed to their
-  own table by an exactly-once file sink while the main stream continues;
+  own table by an exactly-once file sink while the dedupe stream runs beside it;
 - live means: per movie and per week, count and mean of the clean log (latest valid
   rating per user and movie). The stream keeps the winning rating of each (user, movie)
   in its checkpointed state and emits the keys it changed; each micro-batch then moves
@@ -15,48 +15,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from biaslab.functions import columns as C
 from biaslab.sources.tables import RATINGS_SCHEMA
-from biaslab.streaming.batches import latest, read_batches, write_batch
+from biaslab.streaming.batches import BATCH_BYTES, arriving, latest, read_batches, write_batch
 
 LATE_DELAY_S = 30 * 86400
 
 DEDUPE_COLUMNS = "user_id bigint, movie_id bigint, rating double, rated_s bigint, ingested_at timestamp, copies bigint"
+RATING_KEY = ["user_id", "movie_id", "rating", "rated_s"]
 WINNER_COLUMNS = "user_id bigint, movie_id bigint, rating double, rated_s bigint"
 TOTAL_COLUMNS = "gkey bigint, n bigint, s double"
 
 
-def _source(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(RATINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+def _source(spark: SparkSession, landing_dir: str, batch_bytes: int) -> DataFrame:
+    return arriving(spark, landing_dir, RATINGS_SCHEMA, batch_bytes)
 
 
-def _run(stream, checkpoint_dir: str) -> None:
-    q = stream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _start(stream, checkpoint_dir: str) -> StreamingQuery:
+    return stream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
 
 
-def run_dedupe_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1) -> None:
-    src = _source(spark, landing_dir, files_per_batch)
-    agg = src.groupBy("user_id", "movie_id", "rating", "rated_s").agg(
-        F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("copies")
+def _start_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, batch_bytes: int) -> StreamingQuery:
+    # current_timestamp is one value per batch, and the same one when a batch is replayed.
+    src = _source(spark, landing_dir, batch_bytes).withColumn("seen", F.current_timestamp())
+    agg = src.groupBy(*RATING_KEY).agg(
+        F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("copies"),
+        (F.min("seen") < F.max("seen")).alias("again"),
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        write_batch(batch, out_dir, batch_id, ["again"])
+
+    return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
+
+
+def run_dedupe_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                      batch_bytes: int = BATCH_BYTES) -> None:
+    """Write every distinct rating of the files now in `landing_dir` once, across restarts.
+
+    Rows with again = false are the ratings, each written by the batch that first saw it. Rows with
+    again = true correct landing time and copies of a rating that a later batch saw again.
+    """
+    _start_dedupe(spark, landing_dir, out_dir, checkpoint_dir, batch_bytes).awaitTermination()
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
+
+def read_written_once(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The distinct ratings as first written."""
+    return read_batches(spark, out_dir, DEDUPE_COLUMNS + ", again boolean").where("not again").drop("again", "batch_id")
 
 
 def read_dedupe(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, out_dir, DEDUPE_COLUMNS)
-    key = ["user_id", "movie_id", "rating", "rated_s"]
+    """The distinct ratings with their first landing and all copies so far."""
+    rows = read_batches(spark, out_dir, DEDUPE_COLUMNS + ", again boolean")
     # group keys may be null: compare them null-safely through a struct
-    w = rows.groupBy(F.struct(*key).alias("k")).agg(
+    w = rows.groupBy(F.struct(*RATING_KEY).alias("k")).agg(
         F.max_by(F.struct("ingested_at", "copies"), F.col("batch_id")).alias("v")
     )
-    return w.select(*[F.col(f"k.{c}").alias(c) for c in key], "v.ingested_at", F.col("v.copies").cast("long").alias("copies"))
+    return w.select(*[F.col(f"k.{c}").alias(c) for c in RATING_KEY], "v.ingested_at", F.col("v.copies").cast("long").alias("copies"))
 
 
 def late_rows(src: DataFrame, delay_s: int = LATE_DELAY_S) -> DataFrame:
@@ -68,9 +85,15 @@ def late_rows(src: DataFrame, delay_s: int = LATE_DELAY_S) -> DataFrame:
 
 
 def run_late_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                    delay_s: int = LATE_DELAY_S, files_per_batch: int = 1) -> None:
-    src = _source(spark, landing_dir, files_per_batch)
-    _run(late_rows(src, delay_s).writeStream.format("parquet").option("path", out_dir), checkpoint_dir)
+                    delay_s: int = LATE_DELAY_S, batch_bytes: int = BATCH_BYTES) -> None:
+    """Run the dedupe stream into <out_dir>/ratings and, beside it, late rows into <out_dir>/late.
+
+    Each has its own progress, so neither waits for the other."""
+    main = _start_dedupe(spark, landing_dir, f"{out_dir}/ratings", f"{checkpoint_dir}/ratings", batch_bytes)
+    late = late_rows(_source(spark, landing_dir, batch_bytes), delay_s).writeStream.format("parquet")
+    side = _start(late.option("path", f"{out_dir}/late"), f"{checkpoint_dir}/late")
+    for query in (side, main):
+        query.awaitTermination()
 
 
 def _group_keys(winners: DataFrame, by: str):
@@ -80,9 +103,9 @@ def _group_keys(winners: DataFrame, by: str):
 
 
 def run_live_means_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                          files_per_batch: int = 1) -> None:
+                          batch_bytes: int = BATCH_BYTES) -> None:
     """Maintain per-movie and per-week count and rating sum of the clean log."""
-    src = _source(spark, landing_dir, files_per_batch)
+    src = _source(spark, landing_dir, batch_bytes)
     valid = src.where(C.is_valid_rating("rating") & C.is_valid_epoch("rated_s"))
     winners = valid.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_s", "ingested_at", "rating")).alias("w"))
     changed = winners.select("user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.rated_s").alias("rated_s"))
@@ -107,7 +130,7 @@ def run_live_means_stream(spark: SparkSession, landing_dir: str, out_dir: str, c
             )
             write_batch(new, f"{out_dir}/{by}_totals", batch_id)
 
-    _run(changed.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
+    _start(changed.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir).awaitTermination()
 
 
 def read_live_means(spark: SparkSession, out_dir: str, by: str) -> DataFrame:
