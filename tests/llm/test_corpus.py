@@ -175,6 +175,8 @@ def test_scores_do_not_depend_on_how_texts_are_dealt(docs, monkeypatch):
 def test_nearest_match_all_products(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 60)
     monkeypatch.setattr(nearest, "LEAF_ROWS", 16)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 4)
+    monkeypatch.setattr(nearest, "TOGETHER", 3)
     x = np.vstack([RNG.integers(-9, 9, (150, 8)), np.ones((30, 8), int)])
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, []), (None, [1] * 8)]
     out = nearest.largest_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 20 == 0, 5).toPandas()
@@ -243,6 +245,15 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert out == ["Big & new\n\nFirst line.\n\nSecond one.", "", "", ""]
 
 
+def test_article_keeps_formulas_and_fallback_texts(spark):
+    # A made-up page: text for browsers without scripts stands inside the article and in a notice.
+    article = "<article><h1>Sums</h1><p>Then <math><mi>x</mi><mo>+</mo><mn>1</mn></math> is even.</p><noscript><p>The chart shows how the sum grows.</p></noscript><object data='a.pdf'><p>The table as text.</p></object></article>"
+    page = f"<html><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>{article}<footer><noscript>Switch scripts on.</noscript></footer></body></html>"
+    frame = spark.createDataFrame([(page,)], "html string")
+    out = frame.select(pages.main_text(spark, F.col("html"), pages.train(pages.labelled_pages()))).first()[0]
+    assert out == "Sums\n\nThen x+1 is even.\n\nThe chart shows how the sum grows.\n\nThe table as text."
+
+
 def test_classifiers_learn_and_score_odd_texts(spark, docs):
     # Made-up insults and junk.
     rows = [(i, prose(30) + (" vilewort " if i % 4 == 0 else " ") + prose(5) if i % 3 else "x x x x x x x x", int(i % 4 == 0 and i % 3 > 0), int(i % 3 > 0)) for i in range(300)]
