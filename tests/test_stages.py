@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from biaslab.operators.backfit import backfit
 from biaslab.operators.curves import _poisson_cdf
 from biaslab.operators.profile import activity_histogram
-from biaslab.plans import core_queries
+from biaslab.plans import core_queries, model_queries
+from biaslab.plans.analysis import analysis_for
 from biaslab.workspace import Workspace
 
 
@@ -26,6 +27,15 @@ def test_replaced_input_gives_new_results(spark, tmp_path):
     assert core_queries.clean_ratings(spark, str(tmp_path)).count() == 21
 
 
+def test_model_tables_are_listed_beside_a_saved_model(spark, tmp_path):
+    write_tables(spark, tmp_path, 30)
+    ws = analysis_for(spark, str(tmp_path)).ws
+    Workspace(spark, ws.path("models/final")).write(spark.range(1), "settings")
+    rows = {r["table"]: r["rows"] for r in model_queries.persist_model_tables(spark, str(tmp_path)).collect()}
+    assert "models" not in rows
+    assert rows["holdout_split"] == rows["clean_ratings"] == 90
+
+
 def test_a_table_without_its_marker_is_written_again(spark, tmp_path):
     ws = Workspace(spark, str(tmp_path))
     (tmp_path / "partial").mkdir()
