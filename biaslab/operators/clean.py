@@ -13,11 +13,12 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
 
     A row is valid when its rating is on the half-star scale and rated_s is valid epoch
     seconds. Per key the row with the greatest rated_s wins, then the latest ingested_at,
-    then the highest rating; copies and re-deliveries thus collapse to one row. The
-    reduction is a hash aggregate on the composite key, combined map-side, so no key
-    of the log can concentrate in one task.
+    then the highest rating; copies and re-deliveries thus collapse to one row. All rows
+    of a user are dealt to one task and leave it in order of user and movie. Tables written
+    from them are small, and later sums by user are combined before they are shuffled.
     """
     valid = ratings.where(C.is_valid_rating("rating") & C.is_valid_epoch("rated_s"))
+    valid = valid.select("user_id", "movie_id", "rating", "rated_s", "ingested_at").repartition("user_id")
     latest = valid.groupBy("user_id", "movie_id").agg(
         F.max(F.struct("rated_s", "ingested_at", "rating")).alias("w")
     )

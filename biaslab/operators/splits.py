@@ -6,7 +6,7 @@ split is the same on every engine and under any partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biaslab.functions import columns as C
@@ -42,21 +42,21 @@ def stratum(rating: str, cuts: list[float]):
     return expr.otherwise(F.lit(len(cuts) - 1))
 
 
-def holdout_split(enriched: DataFrame, fraction_tenths: int = 1) -> DataFrame:
-    """Label every row 'dev' or 'holdout'.
+def holdout_split(ratings: DataFrame, fraction_tenths: int = 1) -> DataFrame:
+    """Label every row 'dev' or 'holdout' in `split`; `candidate` marks those drawn at first.
 
     In each rating stratum of m rows the ceil(m * tenths / 10) rows with the smallest
     md5('1:user:movie') are candidates. A candidate is held out only when both its user
     and its movie also occur among non-candidates; the rest return to dev (one pass).
     """
-    cuts = rating_cuts(enriched)
-    d = enriched.withColumn("_stratum", stratum("rating", cuts)).withColumn(
+    cuts = rating_cuts(ratings)
+    d = ratings.withColumn("_stratum", stratum("rating", cuts)).withColumn(
         "_h", C.seeded_md5(HOLDOUT_SEED, "user_id", "movie_id")
     )
     marked = mark_lowest(
-        d, ["_stratum"], "_h", lambda n: C.ceil_div(n * F.lit(fraction_tenths), 10), "_cand", few_groups=True
+        d, ["_stratum"], "_h", lambda n: C.ceil_div(n * F.lit(fraction_tenths), 10), "candidate", few_groups=True
     )
-    return repair_cold_start(written(marked.drop("_stratum", "_h")), "_cand")
+    return repair_cold_start(written(marked.drop("_stratum", "_h")), "candidate")
 
 
 def repair_cold_start(marked: DataFrame, cand: str) -> DataFrame:
@@ -71,9 +71,7 @@ def repair_cold_start(marked: DataFrame, cand: str) -> DataFrame:
     checked = cands.join(users, "user_id", "left").join(movies, "movie_id", "left")
     held = F.coalesce(F.col("_u") & F.col("_m"), F.lit(False))
     checked = checked.withColumn("split", F.when(held, "holdout").otherwise("dev")).drop("_u", "_m")
-    return checked.unionByName(rest.withColumn("split", F.lit("dev"))).select(
-        "user_id", "movie_id", "rating", "ts", "name", "year", "genres", "split", cand
-    ).withColumnRenamed(cand, "candidate")
+    return checked.unionByName(rest.withColumn("split", F.lit("dev"))).select(*marked.columns, "split")
 
 
 def per_user_split(dev: DataFrame) -> DataFrame:
@@ -82,12 +80,14 @@ def per_user_split(dev: DataFrame) -> DataFrame:
     For a user with m rows the ceil(m/5) rows with the smallest md5('2023:user:movie')
     are test candidates. Only movies with both train and test candidates keep their rows;
     all others are dropped. Users are not aligned.
+
+    A user has at most one row for each movie, so one task can rank all rows of a user. Hashes are
+    made after the rows are dealt out, and only the movies to drop are joined to them.
     """
-    d = dev.withColumn("_h", C.seeded_md5(INNER_SEED, "user_id", "movie_id"))
-    marked = mark_lowest(d, ["user_id"], "_h", lambda n: C.ceil_div(n, 5), "_test", prefix_chars=1)
-    marked = written(marked.select("user_id", "movie_id", "rating", "ts", "name", "year", "genres", "_test"))
-    both = marked.groupBy("movie_id").agg((F.min("_test") != F.max("_test")).alias("_both"))
-    side = F.when(~F.col("_both"), "dropped").when(F.col("_test"), "test").otherwise("train")
-    return marked.join(written(both), "movie_id").select(
-        "user_id", "movie_id", "rating", "ts", "name", "year", "genres", side.alias("side")
-    )
+    d = dev.repartition("user_id").withColumn("_h", C.seeded_md5(INNER_SEED, "user_id", "movie_id"))
+    user = Window.partitionBy("user_id")
+    test = F.row_number().over(user.orderBy("_h")) <= C.ceil_div(F.count(F.lit(1)).over(user), 5)
+    marked = written(d.withColumn("_test", test).drop("_h"))
+    one_sided = marked.groupBy("movie_id").agg((F.min("_test") == F.max("_test")).alias("_drop")).where("_drop")
+    side = F.when(F.col("_drop"), "dropped").when(F.col("_test"), "test").otherwise("train")
+    return marked.join(written(one_sided), "movie_id", "left").select(*dev.columns, side.alias("side"))

@@ -3,7 +3,8 @@
 The clean log, the holdout split and the per-user split feed nearly every query.
 They are written to the workspace as tables (the splits partitioned by their label,
 so a query for train rows prunes the other partitions) and read back, which cuts the
-lineage and keeps later plans short.
+lineage and keeps later plans short. They hold ratings only. Names, years and genres are
+joined to the rows that are read, and Spark leaves this join out where a query doesn't use them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from biaslab.workspace import Workspace, input_signature, written
 from biaslab.session import configure
 from biaslab.sources import tables
 
+RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
+
 
 def input_paths(data_dir: str) -> list[str]:
     return [tables.table_path(data_dir, "movie_ratings"), tables.table_path(data_dir, "movies")]
@@ -33,7 +36,7 @@ class Analysis:
         configure(spark)
         self.spark = spark
         self.data_dir = data_dir
-        self.ws = workspace or Workspace.for_inputs(spark, input_paths(data_dir))
+        self.ws = workspace or Workspace.for_inputs(spark, input_paths(data_dir), "ratings")
 
     # inputs
     def ratings(self) -> DataFrame:
@@ -53,25 +56,41 @@ class Analysis:
     def enriched(self) -> DataFrame:
         return CL.enrich_ratings(self.clean, self.catalog())
 
+    def described(self, rows: DataFrame) -> DataFrame:
+        """`rows` with name, year and genres of their movies after `ts`."""
+        # Grouped by its key, the catalog is known to add no rows, so an unused join can go.
+        catalog = self.catalog().groupBy("movie_id").agg(*[F.first(c).alias(c) for c in ("name", "year", "genres")])
+        labels = [c for c in rows.columns if c not in RATING_COLUMNS]
+        return rows.join(catalog, "movie_id", "left").select(*RATING_COLUMNS, "name", "year", "genres", *labels)
+
+    @cached_property
+    def holdout_rows(self) -> DataFrame:
+        return self.ws.stage("holdout_split", lambda: S.holdout_split(self.clean), ["split"])
+
     @cached_property
     def holdout_table(self) -> DataFrame:
-        return self.ws.stage("holdout_split", lambda: S.holdout_split(self.enriched()), ["split"])
+        return self.described(self.holdout_rows)
 
     def dev(self) -> DataFrame:
-        return self.holdout_table.where(F.col("split") == "dev").drop("split", "candidate")
+        return self.described(self.holdout_rows.where(F.col("split") == "dev").select(*RATING_COLUMNS))
 
     def holdout(self) -> DataFrame:
-        return self.holdout_table.where(F.col("split") == "holdout").drop("split", "candidate")
+        return self.described(self.holdout_rows.where(F.col("split") == "holdout").select(*RATING_COLUMNS))
+
+    @cached_property
+    def inner_rows(self) -> DataFrame:
+        dev = self.holdout_rows.where(F.col("split") == "dev").select(*RATING_COLUMNS)
+        return self.ws.stage("per_user_split", lambda: S.per_user_split(dev), ["side"])
 
     @cached_property
     def inner_table(self) -> DataFrame:
-        return self.ws.stage("per_user_split", lambda: S.per_user_split(self.dev()), ["side"])
+        return self.described(self.inner_rows)
 
     def train(self) -> DataFrame:
-        return self.inner_table.where(F.col("side") == "train").drop("side")
+        return self.described(self.inner_rows.where(F.col("side") == "train").select(*RATING_COLUMNS))
 
     def test(self) -> DataFrame:
-        return self.inner_table.where(F.col("side") == "test").drop("side")
+        return self.described(self.inner_rows.where(F.col("side") == "test").select(*RATING_COLUMNS))
 
     # fitted scalars and tables on the train rows
     @cached_property

@@ -27,6 +27,17 @@ def test_replaced_input_gives_new_results(spark, tmp_path):
     assert core_queries.clean_ratings(spark, str(tmp_path)).count() == 21
 
 
+def test_split_rows_meet_the_catalog_only_where_it_is_used(spark, tmp_path):
+    write_tables(spark, tmp_path, 30)
+    a = analysis_for(spark, str(tmp_path))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    for rows in (a.train(), a.test(), a.dev(), a.holdout()):
+        assert "Join" not in plan(rows.groupBy("movie_id").agg(F.avg("rating")))
+        assert "Join" in plan(rows.groupBy("genres").count())
+    assert {(r["name"], r["year"], r["genres"]) for r in a.dev().collect()} == {(f"Name {m}", 1990, "Drama") for m in range(1, 4)}
+    assert {(r["user_id"], r["movie_id"]) for r in a.inner_table.collect()} == {(r["user_id"], r["movie_id"]) for r in a.dev().collect()}
+
+
 def test_model_tables_are_listed_beside_a_saved_model(spark, tmp_path):
     write_tables(spark, tmp_path, 30)
     ws = analysis_for(spark, str(tmp_path)).ws
