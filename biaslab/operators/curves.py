@@ -190,15 +190,21 @@ def tune_knn_bootstrap(
     """Pick k by mean out-of-bag rmse over bootstrap replicates (smallest k on a tie).
 
     points: id, x, y. All replicates are fitted in one job with the replicate as a group
-    column, and one candidate set serves every k. Returns (k, per-k error table).
+    column, and one candidate set serves every k. Points left out of a replicate are summed by x, so
+    each value is asked once, however many points share it. Returns (k, per-k error table).
     """
     reps = points.select("id", "x", "y", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
     reps = reps.withColumn("w", bootstrap_weight(seed, "b", "id"))
     bag = reps.where(F.col("w") > 0).select("b", "x", "y", "w")
-    oob = reps.where(F.col("w") == 0).select("b", F.col("id").alias("qid"), F.col("x").alias("x0"), "y")
-    fit = knn_fit(bag, oob.select("b", "qid", "x0"), list(ks), ["b"], weight="w")
-    err = fit.join(oob, ["b", "qid"]).withColumn("e2", (F.col("y") - F.col("fitted")) ** 2)
-    per_rep = err.groupBy("b", "k").agg(F.sqrt(F.avg("e2")).alias("rmse"))
+    y = F.col("y")
+    oob = reps.where(F.col("w") == 0).groupBy("b", F.col("x").alias("qid")).agg(
+        F.count(y).alias("c"), F.sum(y).alias("e1"), F.sum(y * y).alias("e2")
+    )
+    oob = written(oob)
+    fit = knn_fit(bag, oob.select("b", "qid", F.col("qid").alias("x0")), list(ks), ["b"], weight="w")
+    f = F.col("fitted")
+    sse = F.greatest(F.col("e2") - 2 * f * F.col("e1") + F.col("c") * f * f, F.lit(0.0))
+    per_rep = fit.join(oob, ["b", "qid"]).groupBy("b", "k").agg(F.sqrt(F.sum(sse) / F.sum("c")).alias("rmse"))
     per_k = per_rep.groupBy("k").agg(F.avg("rmse").alias("rmse"), F.count(F.lit(1)).alias("replicates"))
     rows = per_k.collect()
     if not rows:

@@ -5,7 +5,8 @@
 Each stage is fitted on the fitting rows only, on the residual the earlier stages leave,
 and written to the workspace as its own table before the next stage reads it. A fit
 that stops part way resumes from the stages already written; chosen neighbour counts
-are stored with the model, so a restart never redraws them. Scoring rows contribute
+are stored with the model, so a restart never redraws them. The fitting rows meet the user biases
+once and the movies' effects once; both times only what later stages need is written. Scoring rows contribute
 only the weeks at which the date curve is evaluated, never a fitted value.
 """
 
@@ -22,7 +23,7 @@ from biaslab.operators import curves as CV
 from biaslab.operators import effects as E
 from biaslab.operators import genres as G
 from biaslab.operators.profile import AS_OF_YEAR
-from biaslab.workspace import Workspace
+from biaslab.workspace import Workspace, written
 
 STAGES = ["mu", "movie", "user", "rate_points", "k_rate", "rate", "date_points", "k_date", "date", "genres"]
 
@@ -35,6 +36,7 @@ class AdditiveFit:
     """Fit of the additive model on `fit_rows`, evaluated for `score_rows`.
 
     k_rate / k_date: a fixed neighbour count, or None to choose it by bootstrap.
+    catalog: year and genres by movie_id; without it they are taken from the fitting rows.
     """
 
     def __init__(
@@ -50,6 +52,7 @@ class AdditiveFit:
         min_support: int = G.MIN_SUPPORT,
         as_of_year: int = AS_OF_YEAR,
         stop_after: str | None = None,
+        catalog: DataFrame | None = None,
     ):
         self.fit_rows = fit_rows
         self.score_rows = score_rows
@@ -64,6 +67,9 @@ class AdditiveFit:
         self.min_support = min_support
         self.as_of_year = as_of_year
         self.stop_after = stop_after
+        if catalog is None:
+            catalog = fit_rows.groupBy("movie_id").agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("year", "genres")])
+        self.catalog = catalog.select("movie_id", "year", "genres")
 
     def _stage(self, name: str, build, label: str | None = None) -> DataFrame:
         df = self.ws.stage(f"{self.prefix}_{name}", build)
@@ -89,16 +95,26 @@ class AdditiveFit:
             self.users.select("user_id", "b_user"), "user_id"
         )
 
+    @cached_property
+    def user_residuals(self) -> DataFrame:
+        """Per fitted rating: its movie, its week, and what mean and user bias leave of it."""
+
+        def build():
+            r = self.fit_rows.select("user_id", "movie_id", "rating", "ts").join(self.users.select("user_id", "b_user"), "user_id")
+            return r.select(
+                "movie_id", C.round_to_week("ts").alias("week"), (F.col("rating") - F.lit(self.mu) - F.col("b_user")).alias("residual")
+            )
+
+        return self.ws.stage(f"{self.prefix}_user_residuals", build)
+
     @cached_property
     def rate_points(self) -> DataFrame:
         """Per fitted movie: n, year, rate = n / (as_of_year - year), mean residual after biases."""
 
         def build():
-            r = self.with_biases(self.fit_rows)
-            res = F.col("rating") - F.lit(self.mu) - F.col("b_movie") - F.col("b_user")
-            g = r.groupBy("movie_id").agg(
-                F.count(F.lit(1)).alias("n"), F.first("year", ignorenulls=True).alias("year"), F.avg(res).alias("residual")
-            )
+            g = self.user_residuals.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.avg("residual").alias("_r"))
+            g = g.join(self.movies.select("movie_id", "b_movie"), "movie_id").join(self.catalog, "movie_id", "left")
+            g = g.withColumn("residual", F.col("_r") - F.col("b_movie"))
             years = F.lit(self.as_of_year) - F.col("year")
             return g.select(
                 "movie_id", F.col("n").cast("long"), F.col("year").cast("int"),
@@ -132,15 +148,25 @@ class AdditiveFit:
     def with_rate(self, rows: DataFrame) -> DataFrame:
         return self.with_biases(rows).join(self.rate.select("movie_id", "b_rate"), "movie_id")
 
+    @cached_property
+    def week_sums(self) -> DataFrame:
+        """Per genre string and week of fitted rows with a rate: n and summed residual after biases and rate."""
+
+        def build():
+            effects = self.movies.select("movie_id", "b_movie").join(self.rate.select("movie_id", "b_rate"), "movie_id")
+            effects = effects.join(self.catalog, "movie_id", "left").select("movie_id", "genres", (F.col("b_movie") + F.col("b_rate")).alias("b"))
+            r = self.user_residuals.join(written(effects), "movie_id")
+            return r.groupBy("genres", "week").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("residual") - F.col("b")).alias("s"))
+
+        return self.ws.stage(f"{self.prefix}_week_sums_k{self.k_rate}", build)
+
     @cached_property
     def date_points(self) -> DataFrame:
         """Per week of fitted rows with a rate: n and mean residual after biases and rate."""
 
         def build():
-            r = self.with_rate(self.fit_rows)
-            res = F.col("rating") - F.lit(self.mu) - F.col("b_movie") - F.col("b_user") - F.col("b_rate")
-            return r.groupBy(C.round_to_week("ts").alias("week")).agg(
-                F.count(F.lit(1)).cast("long").alias("n"), F.avg(res).alias("residual")
+            return self.week_sums.groupBy("week").agg(
+                F.sum("n").cast("long").alias("n"), (F.sum("s") / F.sum("n")).alias("residual")
             )
 
         return self._stage(f"date_points_k{self.k_rate}", build, "date_points")
@@ -187,7 +213,11 @@ class AdditiveFit:
         """Per supported genre string: n and mean residual after every earlier effect."""
 
         def build():
-            return G.genre_combo_effect(self.with_date(self.fit_rows), self.residual_all(), self.min_support)
+            left = F.col("s") - F.col("n") * F.col("b_date")
+            g = self.week_sums.where("genres is not null").join(self.date, "week").groupBy("genres").agg(
+                F.sum("n").cast("long").alias("n"), (F.sum(left) / F.sum("n")).alias("b_genres")
+            )
+            return g.where(F.col("n") >= F.lit(self.min_support))
 
         return self._stage(f"genres_k{self.k_rate}_{self.k_date}_s{self.min_support}", build, "genres")
 

@@ -106,11 +106,12 @@ class Analysis:
     # the additive model: on train rows scored on test rows (fixed k), and refitted on dev
     @cached_property
     def inner_fit(self) -> AdditiveFit:
-        return AdditiveFit(self.train(), self.test(), self.ws, "inner", k_rate=5, k_date=5)
+        return AdditiveFit(self.train(), self.test(), self.ws, "inner", k_rate=5, k_date=5, catalog=self.catalog())
 
     def final_fit(self, stop_after: str | None = None, ws: Workspace | None = None) -> AdditiveFit:
         return AdditiveFit(
-            self.dev(), self.holdout(), ws or self.ws, "final", k_rate=None, k_date=None, stop_after=stop_after
+            self.dev(), self.holdout(), ws or self.ws, "final", k_rate=None, k_date=None, stop_after=stop_after,
+            catalog=self.catalog(),
         )
 
 
