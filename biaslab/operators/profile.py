@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,13 +56,14 @@ def approx_dataset_profile(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per movie: exact raw rows and a HyperLogLog++ estimate of distinct raters.
+    """Per movie: exact raw rows and a HyperLogLog estimate of distinct raters.
 
-    The sketch is merged map-side, so the hot movie costs one sketch, not its row list.
+    The sketch is merged map-side, so the hot movie costs one sketch, not its row list. A sketch
+    grows with the raters it has seen up to a fixed size: the many movies with few raters cost little.
     """
-    return ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("user_id", rsd).cast("long").alias("raters")
-    )
+    lg_k = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    raters = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("long")
+    return ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows"), raters.alias("raters"))
 
 
 def approx_rating_quartiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+from biaslab.operators.profile import approx_distinct_raters
 from biaslab.plans import profile_queries as P
 from biaslab.plans.core_queries import clean_ratings
 from tests.compare import duck
@@ -28,3 +29,9 @@ def test_sketches_within_bounds(spark):
         hi = sum(1 for v in ratings if v <= r["value"])
         target = r["p"] * m
         assert lo - 0.01 * m <= target <= hi + 0.01 * m
+
+
+def test_few_raters_are_counted_exactly(spark):
+    # 40 movies with 300 raters each, every rating logged twice
+    rows = spark.range(40 * 300 * 2).selectExpr("id % 40 as movie_id", "id % 12000 * 7919 as user_id")
+    assert {(r["n_rows"], r["raters"]) for r in approx_distinct_raters(rows).collect()} == {(600, 300)}
