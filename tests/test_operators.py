@@ -12,7 +12,7 @@ from biaslab.functions import columns as C
 from biaslab.operators import curves as CV
 from biaslab.operators import effects as E
 from biaslab.operators.backfit import backfit
-from biaslab.operators.similar import similar_movies
+from biaslab.operators.similar import TASK_PAIRS, similar_movies, task_count
 from biaslab.operators.profile import stat_band
 from biaslab.operators.quota import mark_lowest
 from biaslab.operators.recommend import top_unrated
@@ -276,3 +276,9 @@ def test_heavy_users_are_paired_over_parts(spark):
     rows = spark.createDataFrame([(u, m, 1.0 + (u * m) % 4) for u in range(14) for m in range(1, 12)], "user_id long, movie_id long, rating double")
     one, many = (sorted(map(tuple, similar_movies(rows, part_rows=p).collect())) for p in (500, 2))
     assert one == many and len(one) > 50
+
+
+def test_tasks_follow_the_pairs_of_ratings():
+    # a thousand times the pairs take a thousand times the tasks, whatever the session's setting
+    assert task_count(2 * TASK_PAIRS, 8) == 8
+    assert task_count(20_000 * TASK_PAIRS, 8) == 10_000
