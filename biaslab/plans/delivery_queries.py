@@ -45,7 +45,7 @@ class RefreshedAnalysis(Analysis):
 
     def __init__(self, spark: SparkSession, data_dir: str):
         paths = [*input_paths(data_dir), *(tables.table_path(data_dir, t) for t in ("rating_lines", "movie_lines"))]
-        super().__init__(spark, data_dir, Workspace.for_inputs(spark, paths, "refreshed"))
+        super().__init__(spark, data_dir, Workspace.for_inputs(spark, paths, "refreshed-ratings"))
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -38,6 +38,13 @@ def test_split_rows_meet_the_catalog_only_where_it_is_used(spark, tmp_path):
     assert {(r["user_id"], r["movie_id"]) for r in a.inner_table.collect()} == {(r["user_id"], r["movie_id"]) for r in a.dev().collect()}
 
 
+def test_curves_are_compared_in_one_pass(spark):
+    rows = spark.createDataFrame([(1, 4.0, 0.5, 1.0, 0.0)], "id int, rating double, linear double, loess double, knn double")
+    out = model_queries._compare(rows.join(rows.select("id"), "id"), F.lit(3.0))
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r["method"], r["rmse"], r["best"]) for r in out.collect()} == {("linear", 0.5, False), ("loess", 0.0, True), ("knn", 1.0, False)}
+
+
 def test_model_tables_are_listed_beside_a_saved_model(spark, tmp_path):
     write_tables(spark, tmp_path, 30)
     ws = analysis_for(spark, str(tmp_path)).ws
