@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from biaslab.functions import columns as C
 from biaslab.operators import curves as CV
 from biaslab.operators import effects as E
+from biaslab.operators import quality
 from biaslab.operators.backfit import backfit
 from biaslab.operators.similar import TASK_PAIRS, similar_movies, task_count
 from biaslab.operators.profile import stat_band
@@ -282,3 +283,11 @@ def test_tasks_follow_the_pairs_of_ratings():
     # a thousand times the pairs take a thousand times the tasks, whatever the session's setting
     assert task_count(2 * TASK_PAIRS, 8) == 8
     assert task_count(20_000 * TASK_PAIRS, 8) == 10_000
+
+
+def test_keys_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 10)
+    rows = spark.createDataFrame([(u, m, r) for u in range(5) for m in range(5) for r in (1.0, 2.0, 2.0)], SCHEMA)
+    per_key = quality.rows_per_key(rows, rows.count())
+    assert per_key.rdd.getNumPartitions() == 8
+    assert [r["rows"] for r in per_key.collect()] == [2] * 25
