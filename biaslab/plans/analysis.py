@@ -18,7 +18,7 @@ from biaslab.operators import clean as CL
 from biaslab.operators import effects as E
 from biaslab.operators import splits as S
 from biaslab.operators.model import AdditiveFit
-from biaslab.workspace import Workspace, input_signature, written
+from biaslab.workspace import Workspace, input_signature, input_size, written
 from biaslab.session import configure
 from biaslab.sources import tables
 
@@ -33,7 +33,7 @@ class Analysis:
     """Stages of the rating analysis over `data_dir`'s movie_ratings and movies."""
 
     def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None):
-        configure(spark)
+        configure(spark, input_size(spark, input_paths(data_dir)))
         self.spark = spark
         self.data_dir = data_dir
         self.ws = workspace or Workspace.for_inputs(spark, input_paths(data_dir), "ratings")

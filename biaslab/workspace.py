@@ -59,7 +59,7 @@ class Workspace:
         """Write `df` as table `name` unless a complete one is already there; return it."""
         if not self.exists(name):
             tmp = self.path(f"_tmp-{name}-{uuid.uuid4().hex[:12]}")
-            writer = df.write.mode("errorifexists")
+            writer = df.write.mode("errorifexists").option("compression", "zstd")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(tmp)
@@ -136,6 +136,13 @@ def update_table(
     return ws.read(versions[-1])
 
 
+def input_size(spark: SparkSession, paths: Sequence[str]) -> int:
+    """Bytes of all files at `paths`."""
+    conf = spark._jsc.hadoopConfiguration()
+    places = [spark._jvm.org.apache.hadoop.fs.Path(p) for p in paths]
+    return sum(p.getFileSystem(conf).getContentSummary(p).getLength() for p in places)
+
+
 def input_signature(spark: SparkSession, paths: Sequence[str]) -> str:
     """A short digest of the inputs' paths, sizes and modification times."""
     jvm = spark._jvm

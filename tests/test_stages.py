@@ -11,6 +11,7 @@ from biaslab.operators.curves import _poisson_cdf
 from biaslab.operators.profile import activity_histogram
 from biaslab.plans import core_queries, model_queries
 from biaslab.plans.analysis import analysis_for
+from biaslab.session import PART_BYTES, configure
 from biaslab.workspace import Workspace
 
 
@@ -77,3 +78,14 @@ def test_equal_counts_keep_all_bins(spark):
     clean = spark.createDataFrame([(u, m) for u in range(3) for m in range(3)], "user_id long, movie_id long")
     out = activity_histogram(clean).groupBy("entity").agg(F.count("*").alias("bins"), F.sum("count").alias("n")).collect()
     assert {(r["bins"], r["n"]) for r in out} == {(25, 3)}
+
+
+def test_shuffles_have_more_parts_for_larger_inputs(spark):
+    parts = lambda: spark.range(100).groupBy(F.col("id") % 7).count()._jdf.queryExecution().executedPlan().toString()
+    configure(spark, PART_BYTES)
+    assert "hashpartitioning(" in parts() and ", 9)" not in parts()
+    configure(spark, 8 * PART_BYTES + 1)
+    try:
+        assert ", 9)" in parts()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
