@@ -100,9 +100,9 @@ class AdditiveFit:
         """Per fitted rating: its movie, its week, and what mean and user bias leave of it."""
 
         def build():
-            r = self.fit_rows.select("user_id", "movie_id", "rating", "ts").join(self.users.select("user_id", "b_user"), "user_id")
-            return r.select(
-                "movie_id", C.round_to_week("ts").alias("week"), (F.col("rating") - F.lit(self.mu) - F.col("b_user")).alias("residual")
+            r = self.fit_rows.select("user_id", "movie_id", "rating", C.round_to_week("ts").alias("week"))
+            return r.join(self.users.select("user_id", "b_user"), "user_id").select(
+                "movie_id", "week", (F.col("rating") - F.lit(self.mu) - F.col("b_user")).alias("residual")
             )
 
         return self.ws.stage(f"{self.prefix}_user_residuals", build)
@@ -145,16 +145,20 @@ class AdditiveFit:
 
         return self._stage(f"rate_k{self.k_rate}", build, "rate")
 
+    @cached_property
+    def rated_movies(self) -> DataFrame:
+        """b_movie and b_rate of the movies with a rate, so that rows meet both at once."""
+        return written(self.movies.select("movie_id", "b_movie").join(self.rate.select("movie_id", "b_rate"), "movie_id"))
+
     def with_rate(self, rows: DataFrame) -> DataFrame:
-        return self.with_biases(rows).join(self.rate.select("movie_id", "b_rate"), "movie_id")
+        return rows.join(self.rated_movies, "movie_id").join(self.users.select("user_id", "b_user"), "user_id")
 
     @cached_property
     def week_sums(self) -> DataFrame:
         """Per genre string and week of fitted rows with a rate: n and summed residual after biases and rate."""
 
         def build():
-            effects = self.movies.select("movie_id", "b_movie").join(self.rate.select("movie_id", "b_rate"), "movie_id")
-            effects = effects.join(self.catalog, "movie_id", "left").select("movie_id", "genres", (F.col("b_movie") + F.col("b_rate")).alias("b"))
+            effects = self.rated_movies.join(self.catalog, "movie_id", "left").select("movie_id", "genres", (F.col("b_movie") + F.col("b_rate")).alias("b"))
             r = self.user_residuals.join(written(effects), "movie_id")
             return r.groupBy("genres", "week").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("residual") - F.col("b")).alias("s"))
 

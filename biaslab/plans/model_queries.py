@@ -184,10 +184,11 @@ def compare_date_curve_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rmse of adding the week effect by line, local fit or kNN after all earlier effects."""
     m = _inner(spark, data_dir)
     pts = m.date_xy().select("x", "y")
-    rows = m.with_rate(m.score_rows).withColumn("x0", C.week_start_seconds("ts").cast("double"))
-    curves = _curve_values(pts, rows.select("x0"))
-    scored = rows.join(curves, "x0")
-    return _compare(scored, F.lit(m.mu) + F.col("b_movie") + F.col("b_user") + F.col("b_rate"))
+    left = F.col("rating") - F.lit(m.mu) - F.col("b_movie") - F.col("b_user") - F.col("b_rate")
+    # Written, since each curve asks for the weeks again.
+    rows = written(m.with_rate(m.score_rows).select(C.week_start_seconds("ts").cast("double").alias("x0"), left.alias("rating")))
+    curves = written(_curve_values(pts, written(rows.select("x0").distinct())))
+    return _compare(rows.join(curves, "x0"), F.lit(0.0))
 
 
 def genre_combo_effect(

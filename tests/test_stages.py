@@ -89,3 +89,11 @@ def test_shuffles_have_more_parts_for_larger_inputs(spark):
         assert ", 9)" in parts()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+def test_rows_meet_movies_and_users_once(spark, tmp_path):
+    write_tables(spark, tmp_path, 30)
+    fit = analysis_for(spark, str(tmp_path)).inner_fit
+    rows = fit.with_rate(fit.score_rows).select("rating", "b_movie", "b_user", "b_rate")
+    joins = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 2 and rows.count() == fit.with_biases(fit.score_rows).count() > 0
