@@ -7,6 +7,8 @@ ratings and adaptive execution broadcasts them when their measured size allows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,8 +47,15 @@ def movie_effect(train: DataFrame, mu: float, lam: float = 0.0) -> DataFrame:
 
 def user_effect(train: DataFrame, mu: float, movies: DataFrame, lam: float = 0.0) -> DataFrame:
     """b_user = sum(rating - mu - b_movie) / (n + lam) per user."""
-    r = train.join(movies.select("movie_id", "b_movie"), "movie_id", "left")
-    return key_effect(r, "user_id", F.col("rating") - F.lit(mu) - F.col("b_movie"), lam, "b_user")
+    return user_effects(train, mu, movies.select("movie_id", "b_movie"), {"b_user": ("b_movie", lam)})
+
+
+def user_effects(train: DataFrame, mu: float, movies: DataFrame, effects: Mapping[str, tuple[str, float]]) -> DataFrame:
+    """Several user effects in one pass: `effects` maps each to its movie effect, a column of `movies`, and its penalty."""
+    r = train.select("user_id", "movie_id", "rating").join(movies, "movie_id", "left")
+    sums = [F.sum(F.col("rating") - F.lit(mu) - F.col(movie)).alias(f"_s_{out}") for out, (movie, _) in effects.items()]
+    shrunk = [(F.col(f"_s_{out}") / (F.col("n") + F.lit(float(lam)))).alias(out) for out, (_, lam) in effects.items()]
+    return r.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), *sums).select("user_id", "n", *shrunk)
 
 
 def rmse(df: DataFrame, label: str, pred: Column | str) -> DataFrame:
@@ -137,17 +146,10 @@ BASELINE_METHODS = ["mean", "movie", "movie_user", "reg_movie", "reg_movie_user"
 
 def baseline_leaderboard(train: DataFrame, test: DataFrame, mu: float) -> DataFrame:
     """Test rmse of the six baseline models, all scored in one scan of the test rows."""
-    bm0 = written(movie_effect(train, mu, 0.0))
-    bu0 = written(user_effect(train, mu, bm0, 0.0))
-    bmr = written(movie_effect(train, mu, MOVIE_LAMBDA))
-    bur = written(user_effect(train, mu, bmr, USER_LAMBDA))
-    j = (
-        test.select("user_id", "movie_id", "rating")
-        .join(bm0.select("movie_id", F.col("b_movie").alias("m0")), "movie_id", "left")
-        .join(bmr.select("movie_id", F.col("b_movie").alias("mr")), "movie_id", "left")
-        .join(bu0.select("user_id", F.col("b_user").alias("u0")), "user_id", "left")
-        .join(bur.select("user_id", F.col("b_user").alias("ur")), "user_id", "left")
-    )
+    plain, shrunk = (movie_effect(train, mu, lam).select("movie_id", F.col("b_movie").alias(out)) for out, lam in (("m0", 0.0), ("mr", MOVIE_LAMBDA)))
+    movies = written(plain.join(shrunk, "movie_id"))
+    users = written(user_effects(train, mu, movies, {"u0": ("m0", 0.0), "ur": ("mr", USER_LAMBDA)}).drop("n"))
+    j = test.select("user_id", "movie_id", "rating").join(movies, "movie_id", "left").join(users, "user_id", "left")
     mu_ = F.lit(mu)
     preds = {
         "mean": mu_,

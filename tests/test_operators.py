@@ -291,3 +291,12 @@ def test_keys_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
     per_key = quality.rows_per_key(rows, rows.count())
     assert per_key.rdd.getNumPartitions() == 8
     assert [r["rows"] for r in per_key.collect()] == [2] * 25
+
+
+def test_user_effects_of_several_models_in_one_pass(spark):
+    train = spark.createDataFrame(TRAIN, SCHEMA)
+    plain, shrunk = (E.movie_effect(train, 3.0, lam) for lam in (0.0, 1.0))
+    movies = plain.select("movie_id", F.col("b_movie").alias("m0")).join(shrunk.select("movie_id", F.col("b_movie").alias("m1")), "movie_id")
+    both = E.user_effects(train, 3.0, movies, {"u0": ("m0", 0.0), "u1": ("m1", 1.0)})
+    assert _map(both, "user_id", "u0") == pytest.approx({1: 1.0, 2: 0.0, 3: -1.0})
+    assert _map(both, "user_id", "u1") == pytest.approx({1: 0.638889, 2: -0.083333, 3: -0.694444}, abs=1e-6)
