@@ -64,7 +64,9 @@ class SavedModel:
         prediction doesn't depend on the other rows."""
         week = C.week_start_seconds("ts").cast("double")
         points = self.tables.read("date_points")
-        dates = written(CV.knn_at(points, rows.select(week.alias("x0")).where("x0 is not null"), self.k_date))
+        # Written, since the curve reads them several times and `rows` may be costly.
+        weeks = written(rows.select(week.alias("x0")).where("x0 is not null").distinct())
+        dates = written(CV.knn_at(points, weeks, self.k_date))
         scored = rows.withColumn("x0", week)
         effects = {"movie_id": "movies", "user_id": "users", "genres": "genres"}
         for key, table in effects.items():

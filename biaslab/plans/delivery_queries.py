@@ -12,7 +12,7 @@ from biaslab.plans import ingest_queries as ingest
 from biaslab.plans.analysis import Analysis, analysis_for, input_paths
 from biaslab.sources import lines as L
 from biaslab.sources import tables
-from biaslab.workspace import Workspace, input_signature
+from biaslab.workspace import Workspace, input_signature, written
 
 
 def current_model(spark: SparkSession, data_dir: str) -> SavedModel:
@@ -30,7 +30,7 @@ def score_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = input_signature(spark, [tables.table_path(data_dir, "rating_lines")])
 
     def scored() -> DataFrame:
-        rows = L.latest_lines(L.parse_rating_lines(tables.read_rating_lines(spark, data_dir)))
+        rows = written(L.latest_lines(L.parse_rating_lines(tables.read_rating_lines(spark, data_dir))))
         rows = rows.join(a.movies().select("movie_id", "genres"), "movie_id", "left")
         settings = [F.lit(model.k_rate).cast("int").alias("k_rate"), F.lit(model.k_date).cast("int").alias("k_date")]
         return model.score(rows).select("user_id", "movie_id", "rating", "ts", "pred", "missing", *settings)

@@ -7,6 +7,7 @@ import sys
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from biaslab.operators.model import AdditiveFit
 from biaslab.operators.saved_model import SavedModel, score_report
@@ -72,3 +73,15 @@ def test_a_name_is_written_once(spark, saved):
     with pytest.raises(LookupError):
         SavedModel.load(spark, folder, "other")
     assert SavedModel.saved_or_loaded(fit, folder, "m").mu == model.mu
+
+
+def test_scoring_finds_the_weeks_in_one_pass(spark, saved):
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(s):
+        seen.add(1)
+        return s
+
+    rows = spark.createDataFrame([(5, 3, 4.0, "A", 1_200_000_000)], "user_id long, movie_id long, rating double, genres string, s long")
+    saved[2].score(rows.withColumn("ts", F.timestamp_seconds(F.udf(read, "long")("s"))))
+    assert seen.value == 1
