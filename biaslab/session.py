@@ -33,13 +33,12 @@ def configure(spark: SparkSession, input_bytes: int = 0) -> None:
     """Session settings every job relies on: UTC times, adaptive execution, and parts of bounded size.
 
     With a fixed number of parts, each one grows with the input until its task spills. Adaptive
-    execution joins those that turn out small. Times are written in 8 bytes instead of 12.
+    execution joins those that turn out small.
     """
     parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     now = spark.conf.get(parts, None) or spark.conf.get("spark.sql.shuffle.partitions")
     if -(-input_bytes // PART_BYTES) > int(now):
         spark.conf.set(parts, str(-(-input_bytes // PART_BYTES)))
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")

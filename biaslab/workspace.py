@@ -62,7 +62,14 @@ class Workspace:
             writer = df.write.mode("errorifexists").option("compression", "zstd")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(tmp)
+            # Times take 8 bytes here instead of 12. Other writes of the session keep their format.
+            times = "spark.sql.parquet.outputTimestampType"
+            usual = self.spark.conf.get(times)
+            self.spark.conf.set(times, "TIMESTAMP_MICROS")
+            try:
+                writer.parquet(tmp)
+            finally:
+                self.spark.conf.set(times, usual)
             self._fs.mkdirs(self._Path(self.root))
             if not self._fs.rename(self._Path(tmp), self._Path(self.path(name))):
                 # Another writer finished first; its table is complete, ours is discarded.

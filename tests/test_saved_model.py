@@ -83,5 +83,5 @@ def test_scoring_finds_the_weeks_in_one_pass(spark, saved):
         return s
 
     rows = spark.createDataFrame([(5, 3, 4.0, "A", 1_200_000_000)], "user_id long, movie_id long, rating double, genres string, s long")
-    saved[2].score(rows.withColumn("ts", F.timestamp_seconds(F.udf(read, "long")("s"))))
+    saved[2].score(rows.withColumn("ts", F.timestamp_seconds(F.udf(read, "long").asNondeterministic()("s"))))
     assert seen.value == 1

@@ -97,3 +97,10 @@ def test_rows_meet_movies_and_users_once(spark, tmp_path):
     rows = fit.with_rate(fit.score_rows).select("rating", "b_movie", "b_user", "b_rate")
     joins = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
     assert len(joins) == 2 and rows.count() == fit.with_biases(fit.score_rows).count() > 0
+
+
+def test_written_tables_leave_the_time_format_of_the_session(spark, tmp_path):
+    usual = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    table = Workspace(spark, str(tmp_path)).write(spark.sql("select timestamp'2005-01-01 10:00:00' as ts"), "times")
+    assert table.first()["ts"] == datetime(2005, 1, 1, 10)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == usual
