@@ -12,7 +12,7 @@ from biaslab.functions import columns as C
 from biaslab.operators import curves as CV
 from biaslab.operators import effects as E
 from biaslab.operators import quality
-from biaslab.operators.backfit import backfit
+from biaslab.operators.backfit import backfit, kept_by
 from biaslab.operators.similar import TASK_PAIRS, similar_movies, task_count
 from biaslab.operators.profile import stat_band
 from biaslab.operators.quota import mark_lowest
@@ -194,6 +194,23 @@ def test_standard_error_of_one_row_group(spark):
     assert got["a"] is None and got["b"] == pytest.approx(1.0)
 
 
+def test_backfit_deals_out_heavy_movies(spark):
+    data = [(u, m, float((u * m) % 10 + 1) / 2) for u in range(1, 31) for m in range(1, 6) if m == 1 or (u + m) % 3]
+    df = spark.createDataFrame(data, SCHEMA)
+    whole, dealt = (backfit(df, 2.5, part_rows=rows) for rows in (1000, 4))
+    for one, other, key, value in zip(whole, dealt, ("movie_id", "user_id"), ("b_movie", "b_user")):
+        assert _map(one, key, value) == pytest.approx(_map(other, key, value), abs=1e-7)
+
+
+def test_backfit_steps_leave_the_ratings_in_place(spark):
+    rows = spark.createDataFrame(TRAIN, SCHEMA)
+    kept = kept_by(rows.select("user_id", "movie_id"), "user_id")
+    met = kept.join(rows.select("user_id", "rating").hint("merge"), "user_id")
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    kept.unpersist()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1  # the other side only
+
+
 def test_backfit_reaches_the_penalised_minimum(spark):
     rng = random.Random(5)
     rows = list({(rng.randint(1, 15), rng.randint(1, 12)): None for _ in range(90)})
