@@ -286,14 +286,15 @@ def full_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def persist_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the splits and every fitted table, then read each back: name, rows, path.
 
-    Saved models and the tables of other reports lie in the same folder; they are left out."""
+    Saved models and the tables of other reports lie in the same folder; they are left out, and so
+    are folders that hold no complete table."""
     a = analysis_for(spark, data_dir)
     fits = [a.final_fit().fit(), a.inner_fit.fit()]
     ws = a.ws
     own = ("clean_ratings", "holdout_split", "per_user_split", *(f"{fit.prefix}_" for fit in fits))
     out = []
     for name in ws.names():
-        if name.startswith(own):
+        if name.startswith(own) and ws.exists(name):
             out.append((name, ws.read(name).count(), ws.path(name)))
     return spark.createDataFrame(out, "table string, rows bigint, path string")
 

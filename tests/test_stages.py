@@ -55,6 +55,16 @@ def test_model_tables_are_listed_beside_a_saved_model(spark, tmp_path):
     assert rows["holdout_split"] == rows["clean_ratings"] == 90
 
 
+def test_folders_without_a_complete_table_are_not_listed(spark, tmp_path):
+    write_tables(spark, tmp_path, 31)
+    a = analysis_for(spark, str(tmp_path))
+    partial = f"{a.inner_fit.prefix}_partial"
+    a.ws._fs.mkdirs(a.ws._Path(a.ws.path(partial)))
+    rows = {r["table"]: r["rows"] for r in model_queries.persist_model_tables(spark, str(tmp_path)).collect()}
+    assert partial in a.ws.names() and partial not in rows
+    assert rows["per_user_split"] == rows["clean_ratings"] == 93
+
+
 def test_a_table_without_its_marker_is_written_again(spark, tmp_path):
     ws = Workspace(spark, str(tmp_path))
     (tmp_path / "partial").mkdir()
