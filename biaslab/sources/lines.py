@@ -138,7 +138,8 @@ def merge_rating_lines(clean: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     The greatest ts wins; on a tie a delivered line beats the log, and among lines the
     greatest (source_file, line_no). origin is the winning line's source_file, else what the
     log says, 'log' where it has no such column.
-    One hash aggregate on the composite key; repeating the merge changes nothing.
+    Repeating the merge changes nothing. All rows of a user are dealt to one task, as in the clean log:
+    later sums by user are then combined before they are shuffled.
     """
     origin = F.col("origin") if "origin" in clean.columns else F.lit("log")
     log = clean.select(
@@ -149,7 +150,7 @@ def merge_rating_lines(clean: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     lines = parsed_lines.where(F.col("reason").isNull()).select(
         "user_id", "movie_id", "rating", "ts", F.lit(1).alias("_src"), "source_file", "line_no", F.col("source_file").alias("origin")
     )
-    w = log.unionByName(lines).groupBy("user_id", "movie_id").agg(
+    w = log.unionByName(lines).repartition("user_id").groupBy("user_id", "movie_id").agg(
         F.max(F.struct("ts", "_src", "source_file", "line_no", "rating", "origin")).alias("w")
     )
     return w.select(

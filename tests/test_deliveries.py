@@ -1,5 +1,7 @@
 """Delivered lines: text files, loads and merges that can be repeated."""
 
+import re
+
 from biaslab.plans.ingest_queries import import_text_files, load_lines, load_movie_lines, load_rating_lines, merge_movie_lines, merge_rating_lines
 from biaslab.workspace import update_table
 from biaslab.sources import lines as L
@@ -46,6 +48,13 @@ def test_a_merge_updates_the_log_once(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 2
 
 
+def test_merged_ratings_stay_dealt_by_user(spark):
+    log = spark.sql("select 1L as user_id, 2L as movie_id, 3.0d as rating, timestamp'2009-01-01' as ts from range(9)")
+    merged = L.merge_rating_lines(log, L.parse_rating_lines(spark.createDataFrame([("a", 1, "1::2::4::1230768000")], SCHEMA)))
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", merged._jdf.queryExecution().executedPlan().toString())
+    assert [key for key in (re.sub(r"#\d+L?", "", key) for key in keys) if "user_id" in key] == ["user_id"]
+
+
 def test_queries_keep_every_delivery(spark, tmp_path):
     write_tables(spark, tmp_path, 2)
 
